@@ -31,6 +31,11 @@ STATS_COLUMNS = KEYS + [
     "sum_black_elo",
 ]
 
+# Spark DDL of a statistics row.
+STATS_DDL = ", ".join(
+    f"{c} {'string' if c in KEYS else 'bigint' if c in COUNT_MEASURES else 'double'}" for c in STATS_COLUMNS
+)
+
 # Header line of a statistics file (field names as the file format spells them).
 STATS_FILE_HEADER = (
     "opening|eco|tempo|avgEloClass|ratingDiffClass|averageScore|score|count|drawCount|"
