@@ -60,8 +60,16 @@ def write_lines(lines: DataFrame, path: str, order: list[Column | str]) -> None:
 
 
 def write_stats_file(stats: DataFrame, path: str) -> None:
-    """Write statistics as one pipe-delimited file with the header first."""
-    write_lines(stats_file_lines(stats), path, ["line_no"])
+    """Write statistics as one pipe-delimited file with the header first.
+
+    Lines ascend by game count (ties by keys); the header sorts first with a
+    count of -1. One exchange into the single writing task, then its sort.
+    """
+    header = stats.sparkSession.createDataFrame(
+        [(-1, schema.STATS_FILE_HEADER)], "game_count long, line string"
+    ).select("game_count", *[F.lit(None).cast("string").alias(k) for k in schema.KEYS], "line")
+    data = stats.select("game_count", *schema.KEYS, stats_line(stats).alias("line"))
+    write_lines(header.unionByName(data), path, ["game_count", *schema.KEYS])
 
 
 def write_opening_report(report: DataFrame, path: str) -> None:
