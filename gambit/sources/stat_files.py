@@ -42,7 +42,9 @@ def _fields_plain(line: Column) -> Column:
 
 def _fields_quoted(line: Column) -> Column:
     """Fields of a line that may hold double-quoted keys (inner quotes doubled)."""
-    raw = F.regexp_extract_all(line, F.lit(r'(?:^|\|)("(?:[^"]|"")*"|[^|]*)'), 1)
+    # Each match starts at a separator, so none is empty: a leading separator is
+    # added for the first field.
+    raw = F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(r'\|("(?:[^"]|"")*"|[^|]*)'), 1)
     return F.transform(
         raw,
         lambda f: F.when(
