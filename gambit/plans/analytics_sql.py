@@ -6,7 +6,8 @@ each constant in DuckDB over the same tables and compare with the job.
 
 from __future__ import annotations
 
-from gambit.plans.archive_sql import _CLASSIFIED, RECORDS_SQL
+from gambit.plans import stat_file_sql
+from gambit.plans.archive_sql import _CLASSIFIED, GAMES_SQL, OPENING_STATS_SQL, RECORDS_SQL, classified_sql
 
 
 def _header(name: str) -> str:
@@ -326,3 +327,121 @@ n AS (SELECT hour, count(*) AS new_games FROM firsts GROUP BY hour)
 SELECT r.hour, r.rows, coalesce(n.new_games, 0) AS new_games, r.rows - coalesce(n.new_games, 0) AS repeats
 FROM r LEFT JOIN n USING (hour)
 """
+
+
+
+TEMPO_PERFORMANCE_REPORT_SQL = stat_file_sql.tempo_report_sql(GAMES_SQL)
+
+STATS_VS_ARCHIVE_RECONCILIATION_SQL = f"""
+WITH parsed AS ({stat_file_sql.STAT_LINE_PARSE_SQL}),
+g AS ({GAMES_SQL}),
+stored AS (
+    SELECT nullif(regexp_extract(file_path, '(\\d{{4}}-\\d{{2}})OpeningsFile', 1), '') AS month,
+           opening, eco, tempo, avg_elo_class, rating_diff_class,
+           sum(game_count) AS stored_games, sum(score) AS stored_score
+    FROM parsed GROUP BY ALL
+),
+archived AS (
+    SELECT regexp_extract(archive, '(\\d{{4}}-\\d{{2}})', 1) AS month,
+           opening, eco, tempo, avg_elo_class, rating_diff_class,
+           count(*) AS archive_games, sum(score) AS archive_score
+    FROM g GROUP BY ALL
+),
+months AS (SELECT month FROM stored INTERSECT SELECT month FROM archived)
+SELECT coalesce(s.month, a.month) AS month, coalesce(s.opening, a.opening) AS opening,
+       coalesce(s.eco, a.eco) AS eco, coalesce(s.tempo, a.tempo) AS tempo,
+       coalesce(s.avg_elo_class, a.avg_elo_class) AS avg_elo_class,
+       coalesce(s.rating_diff_class, a.rating_diff_class) AS rating_diff_class,
+       coalesce(s.stored_games, 0) AS stored_games, coalesce(a.archive_games, 0) AS archive_games,
+       coalesce(s.stored_score, 0) AS stored_score, coalesce(a.archive_score, 0) AS archive_score
+FROM (SELECT * FROM stored WHERE month IN (SELECT month FROM months)) s
+FULL JOIN (SELECT * FROM archived WHERE month IN (SELECT month FROM months)) a
+  ON s.month = a.month AND s.opening = a.opening AND s.eco = a.eco AND s.tempo = a.tempo
+ AND s.avg_elo_class = a.avg_elo_class AND s.rating_diff_class = a.rating_diff_class
+WHERE coalesce(s.stored_games, 0) <> coalesce(a.archive_games, 0)
+"""
+
+STATS_ROUNDTRIP_SQL = f"""
+SELECT opening, eco, tempo, avg_elo_class, rating_diff_class, score, game_count, draw_count,
+       white_win_count, black_win_count, sum_white_elo, sum_black_elo
+FROM ({OPENING_STATS_SQL})
+"""
+
+PAGES_STREAM_OPENING_STATS_SQL = OPENING_STATS_SQL
+
+RUNNING_STATS_MERGE_SQL = stat_file_sql.CONSOLIDATED_STATS_SQL
+
+MONTHLY_STATS_REFRESH_SQL = (
+    _BASE
+    + ", stats AS ("
+    + _STATS_OF.format(keys="archive, opening, eco, tempo, avg_elo_class, rating_diff_class,", source="games")
+    + """)
+SELECT s.archive, c.month_start, s.* EXCLUDE (archive)
+FROM stats s LEFT JOIN archive_catalog c USING (archive)"""
+)
+
+TAG_INVENTORY_SQL = f"""
+WITH recs AS ({RECORDS_SQL}),
+lines AS (
+    SELECT page_id, seq, regexp_replace(unnest(string_split('[Event ' || record, chr(10))), '\\r$', '') AS line
+    FROM recs
+),
+tags AS (
+    SELECT page_id, seq, regexp_extract(line, '^\\[([A-Za-z0-9_]+) "(.*)"\\]$', 1) AS tag,
+           regexp_extract(line, '^\\[([A-Za-z0-9_]+) "(.*)"\\]$', 2) AS value
+    FROM lines WHERE regexp_full_match(line, '\\[([A-Za-z0-9_]+) "(.*)"\\]')
+)
+SELECT tag, count(DISTINCT (page_id, seq)) AS records, count(*) AS occurrences, count_if(value = '') AS empty_values
+FROM tags GROUP BY tag
+"""
+
+# ------------------------------------------------------------------ the feed: first delivery per game
+
+_FIRSTS = """
+    SELECT * FROM game_feed
+    QUALIFY row_number() OVER (PARTITION BY game_ref ORDER BY delivery_id, received_at) = 1
+"""
+_FEED_RECORDS = f"SELECT delivery_id AS page_id, 1 AS seq, 'feed' AS archive, record FROM ({_FIRSTS})"
+_FEED_BASE = (
+    classified_sql(_FEED_RECORDS).rstrip()
+    + ",\n"
+    + _HEADERS
+    + f""",
+firsts AS ({_FIRSTS}),
+feed_games AS (
+    SELECT f.game_ref, f.delivery_id, f.received_at, g.*
+    FROM firsts f JOIN games g ON g.page_id = f.delivery_id
+)
+"""
+)
+
+FEED_OUTCOME_SUMMARY_SQL = f"""
+SELECT count(*) AS games, count_if(contains(record, '1-0')) AS white_wins,
+       count_if(contains(record, '0-1')) AS black_wins, count_if(contains(record, '1/2-1/2')) AS draws
+FROM ({_FIRSTS})
+"""
+
+FEED_OPENING_STATS_SQL = _FEED_BASE + _STATS_OF.format(
+    keys="opening, eco, tempo, avg_elo_class, rating_diff_class,", source="games"
+)
+
+FEED_GAME_SINK_SQL = _FEED_BASE + """
+SELECT game_ref, delivery_id, received_at, opening, eco, tempo, avg_elo_class, rating_diff_class, score,
+       d_cnt AS draw_count, w_cnt AS white_win_count, b_cnt AS black_win_count,
+       w AS sum_white_elo, b AS sum_black_elo
+FROM feed_games
+"""
+
+FEED_HOURLY_TEMPO_COUNTS_SQL = _FEED_BASE + """
+SELECT date_trunc('hour', started_at) AS hour, tempo, count(*) AS games,
+       count_if(score = 1.0) AS white_wins, count_if(score = 0.5) AS draws
+FROM wide WHERE started_at IS NOT NULL GROUP BY ALL
+"""
+
+FEED_LATE_ARRIVALS_SQL = _FEED_BASE + """
+SELECT f.game_ref, w.tempo, w.started_at, f.received_at,
+       (epoch_us(f.received_at) - epoch_us(w.started_at::TIMESTAMPTZ)) / 60000000.0 AS delay_minutes
+FROM firsts f JOIN wide w ON w.page_id = f.delivery_id
+WHERE w.started_at IS NOT NULL
+  AND (epoch_us(f.received_at) - epoch_us(w.started_at::TIMESTAMPTZ)) / 60000000.0 > 120
+"""

@@ -36,8 +36,13 @@ SELECT page_id, archive, CAST(unnest(range(1, len(ps) + 1)) AS INTEGER) AS seq,
 FROM pieces
 """
 
-_CLASSIFIED = f"""
-WITH recs AS ({RECORDS_SQL}),
+def classified_sql(records_sql: str) -> str:
+    """CTEs up to ``classified`` for records (page_id, seq, archive, record) from ``records_sql``."""
+    return _CLASSIFIED_TEMPLATE.replace("{records}", records_sql)
+
+
+_CLASSIFIED_TEMPLATE = f"""
+WITH recs AS ({{records}}),
 tags AS (
     SELECT page_id, seq, archive, record,
            {_tag('Opening')} AS opening,
@@ -93,6 +98,8 @@ classified AS (
 )
 """
 
+_CLASSIFIED = classified_sql(RECORDS_SQL)
+
 GAMES_SQL = (
     _CLASSIFIED
     + """

@@ -8,6 +8,9 @@ from gambit.plans import analytics_jobs as AJ
 from gambit.plans import analytics_sql as Q
 from gambit.plans import archive_jobs as A
 from gambit.plans import feed_jobs as FJ
+from gambit.plans import incremental as I
+from gambit.plans import stat_file_jobs as SJ
+from gambit.plans import stat_file_sql as SS
 from tests.compare import assert_same
 
 CASES = [
@@ -45,6 +48,18 @@ CASES = [
     (AJ.late_pages, Q.LATE_PAGES_SQL),
     (AJ.catalog_coverage, Q.CATALOG_COVERAGE_SQL),
     (FJ.feed_redelivery_stats, Q.FEED_REDELIVERY_STATS_SQL),
+    (FJ.feed_late_arrivals, Q.FEED_LATE_ARRIVALS_SQL),
+    (A.tempo_performance_report, Q.TEMPO_PERFORMANCE_REPORT_SQL),
+    (A.stats_roundtrip, Q.STATS_ROUNDTRIP_SQL),
+    (A.tag_inventory, Q.TAG_INVENTORY_SQL),
+    (SJ.stats_vs_archive_reconciliation, Q.STATS_VS_ARCHIVE_RECONCILIATION_SQL),
+    (SJ.stats_invariant_violations, SS.STATS_INVARIANT_VIOLATIONS_SQL),
+    (SJ.stats_file_coverage, SS.STATS_FILE_COVERAGE_SQL),
+    (SJ.consolidate_distinct_files, SS.CONSOLIDATE_DISTINCT_FILES_SQL),
+    (SJ.consolidated_opening_report, SS.CONSOLIDATED_OPENING_REPORT_SQL),
+    (SJ.consolidated_tempo_report, SS.CONSOLIDATED_TEMPO_REPORT_SQL),
+    (I.monthly_stats_refresh, Q.MONTHLY_STATS_REFRESH_SQL),
+    (I.running_stats_merge, Q.RUNNING_STATS_MERGE_SQL),
 ]
 
 
