@@ -319,13 +319,31 @@ def eco_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Game ids held by more than one record, with pages and whether all copies are equal.
+
+    Only small per-record values cross the shuffle: the record's length and
+    two independent 64-bit hashes of its text. Copies differing in any value
+    are certainly different; copies agreeing in all three are taken as equal
+    (a false match needs two independent 64-bit hash collisions).
+    """
     r = G.with_header_fields(A.records(spark, folder)).where(F.col("game_id").isNotNull())
-    agg = r.groupBy("game_id").agg(
+    slim = r.select(
+        "game_id",
+        "page_id",
+        F.length("record").alias("_len"),
+        F.xxhash64("record").alias("_h1"),
+        F.hash(F.lit("copy"), "record").alias("_h2"),
+    )
+    agg = slim.groupBy("game_id").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct("page_id").alias("pages"),
-        (F.min("record") == F.max("record")).alias("identical"),
+        *[f(c).alias(f"_{f.__name__}{c}") for c in ("_len", "_h1", "_h2") for f in (F.min, F.max)],
     )
-    return agg.where(F.col("occurrences") > 1)
+    same = None
+    for c in ("_len", "_h1", "_h2"):
+        eq = F.col(f"_min{c}") == F.col(f"_max{c}")
+        same = eq if same is None else (same & eq)
+    return agg.where(F.col("occurrences") > 1).select("game_id", "occurrences", "pages", same.alias("identical"))
 
 
 def deduplicated_games(games: DataFrame) -> DataFrame:

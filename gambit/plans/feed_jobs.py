@@ -25,15 +25,18 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def feed_late_arrivals(spark: SparkSession, folder: str, minutes: float = 120.0) -> DataFrame:
-    """Feed games that arrived more than ``minutes`` after they started."""
-    first = G.with_header_fields(first_deliveries(table(spark, folder, "game_feed")))
+    """Feed games that arrived more than ``minutes`` after they started.
+
+    Start time and tempo are read from each delivery first, so the shuffle
+    that picks first deliveries carries small rows, not record text.
+    """
+    feed = G.with_header_fields(table(spark, folder, "game_feed")).select(
+        "delivery_id", "game_ref", "received_at", "started_at", pgn.tempo(F.col("record")).alias("tempo")
+    )
+    first = first_deliveries(feed)
     delay = (F.unix_micros("received_at") - F.unix_micros("started_at")) / 60_000_000.0
     return first.where(F.col("started_at").isNotNull() & (delay > minutes)).select(
-        "game_ref",
-        pgn.tempo(F.col("record")).alias("tempo"),
-        "started_at",
-        "received_at",
-        delay.alias("delay_minutes"),
+        "game_ref", "tempo", "started_at", "received_at", delay.alias("delay_minutes")
     )
 
 

@@ -172,7 +172,8 @@ def copied_files(lines: DataFrame) -> DataFrame:
     members = fp.join(groups.where(F.col("_members") > 1), on=key).select("file_path", "group_path", "lines")
     # Line-by-line check of each member against its group's smallest path.
     mine = lines.join(members.select("file_path", "group_path"), on="file_path")
-    theirs = lines.select(
+    representatives = members.select(F.col("group_path").alias("file_path")).distinct()
+    theirs = lines.join(representatives, on="file_path", how="left_semi").select(
         F.col("file_path").alias("group_path"), F.col("line_no"), F.col("line").alias("_group_line")
     )
     checked = (
