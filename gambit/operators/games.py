@@ -117,6 +117,11 @@ def games_table(records: DataFrame) -> DataFrame:
     return games_from(classify(records))
 
 
+def games_table_from(records: DataFrame, extra: tuple[str, ...] = ("archive", "record_id")) -> DataFrame:
+    """Well-formed games of records that carry other identifying columns (such as raw files)."""
+    return games_from(classify(records), extra=extra)
+
+
 def malformed_records(records: DataFrame) -> DataFrame:
     """One row per malformed record: page_id, seq, archive, reason, record."""
     return malformed_from(classify(records))

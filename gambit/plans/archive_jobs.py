@@ -20,6 +20,7 @@ from gambit.plans.workspace import run_dir, table
 from gambit.sinks import files
 from gambit.sources import stat_files
 from gambit.sources.archive import split_records, with_delimiter
+from gambit.sources.pgn_files import read_pgn_files
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,3 +196,24 @@ def tag_inventory(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("occurrences"),
         F.count_if("empty").alias("empty_values"),
     )
+
+
+def pgn_file_stats(spark: SparkSession, paths: str | list[str], out: str) -> DataFrame:
+    """Opening statistics of raw PGN files, written like the archive job.
+
+    Writes the statistics table and file and the quarantine below ``out``;
+    records are read from the files split at ``[Event `` by many tasks.
+    """
+    classified = G.classify(read_pgn_files(spark, paths))
+    G.malformed_from(classified, extra=("archive", "record_id")).write.mode("overwrite").parquet(f"{out}/quarantine")
+    S.opening_stats(G.games_from(classified, extra=("archive", "record_id"))).write.mode("overwrite").parquet(
+        f"{out}/stats"
+    )
+    stats = spark.read.parquet(f"{out}/stats")
+    files.write_stats_file(stats, f"{out}/stats_file")
+    return stats
+
+
+def pgn_file_outcomes(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Records of raw PGN files and those containing 1-0, 0-1 and 1/2-1/2, in one pass."""
+    return S.outcome_summary(read_pgn_files(spark, paths))
