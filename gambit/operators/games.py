@@ -214,9 +214,10 @@ def materialize(records: DataFrame, path: str) -> None:
     """Write classified records as one columnar table, partitioned by status.
 
     ``status=game`` holds the well-formed games with every derived column;
-    ``status=malformed`` the quarantine with reason and record text. One scan
-    of the archive text feeds both, and later jobs read the slim columnar
-    table instead of re-parsing text.
+    ``status=malformed`` the quarantine with reason and record text. Both
+    carry the outcome substring flags and the record's length and two hashes
+    (to compare copies without the text). One scan of the archive text feeds
+    both, and later jobs read the slim columnar table instead of re-parsing text.
     """
     rows = game_rows(records)
     is_game = F.col("reason").isNull()
@@ -243,6 +244,12 @@ def materialize(records: DataFrame, path: str) -> None:
         F.col("white_elo").alias("sum_white_elo"),
         F.col("black_elo").alias("sum_black_elo"),
         "reason",
+        F.col("record").contains("1-0").alias("has_white_win"),
+        F.col("record").contains("0-1").alias("has_black_win"),
+        F.col("record").contains("1/2-1/2").alias("has_draw"),
+        F.length("record").alias("record_length"),
+        F.xxhash64("record").alias("record_hash"),
+        F.hash(F.lit("copy"), "record").alias("record_hash2"),
         F.when(~is_game, F.col("record")).alias("record"),
         F.when(is_game, F.lit("game")).otherwise(F.lit("malformed")).alias("status"),
     )

@@ -67,8 +67,13 @@ def result_tag_opening_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def tempo_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Archive outcome counts per tempo (records without ``]`` form a NULL group)."""
-    r = A.records(spark, folder).withColumn("tempo", pgn.tempo(F.col("record")))
-    return S.outcome_summary(r, by=["tempo"])
+    r = A.catalogued(spark, folder)
+    return r.groupBy("tempo").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if("has_white_win").alias("white_wins"),
+        F.count_if("has_black_win").alias("black_wins"),
+        F.count_if("has_draw").alias("draws"),
+    )
 
 
 def opening_stats_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +82,7 @@ def opening_stats_rollup(spark: SparkSession, folder: str) -> DataFrame:
     Games are first summed to the full five-key level, so the 32-way cube
     expands the groups, not the games.
     """
-    full = S.opening_stats(G.games_table(A.records(spark, folder)))
+    full = S.opening_stats(_games(spark, folder))
     cube = full.cube(*schema.KEYS).agg(
         F.sum("game_count").alias("game_count"),
         F.sum("score").alias("score"),
@@ -140,8 +145,7 @@ def time_control_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def termination_by_tempo(spark: SparkSession, folder: str) -> DataFrame:
     """Records per (tempo, Termination value) and their share of the tempo."""
-    r = G.with_header_fields(A.records(spark, folder)).withColumn("tempo", pgn.tempo(F.col("record")))
-    per = r.groupBy("tempo", "termination").agg(F.count(F.lit(1)).alias("records"))
+    per = A.catalogued(spark, folder).groupBy("tempo", "termination").agg(F.count(F.lit(1)).alias("records"))
     w = Window.partitionBy("tempo")
     return per.select("tempo", "termination", "records", ratio("records", F.sum("records").over(w)).alias("share"))
 
@@ -326,13 +330,12 @@ def duplicate_games(spark: SparkSession, folder: str) -> DataFrame:
     are certainly different; copies agreeing in all three are taken as equal
     (a false match needs two independent 64-bit hash collisions).
     """
-    r = G.with_header_fields(A.records(spark, folder)).where(F.col("game_id").isNotNull())
-    slim = r.select(
+    slim = A.catalogued(spark, folder).where(F.col("game_id").isNotNull()).select(
         "game_id",
         "page_id",
-        F.length("record").alias("_len"),
-        F.xxhash64("record").alias("_h1"),
-        F.hash(F.lit("copy"), "record").alias("_h2"),
+        F.col("record_length").alias("_len"),
+        F.col("record_hash").alias("_h1"),
+        F.col("record_hash2").alias("_h2"),
     )
     agg = slim.groupBy("game_id").agg(
         F.count(F.lit(1)).alias("occurrences"),
@@ -378,7 +381,7 @@ def archive_validation_summary(
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
-    rows = G.game_rows(A.records(spark, folder))
+    rows = A.catalogued(spark, folder)
     per_rec = rows.groupBy("archive").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("reason").isNotNull()).alias("malformed"),
@@ -429,7 +432,7 @@ def late_pages(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
 def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pgn_pages")
     per_page = pages.groupBy("archive").agg(F.count(F.lit(1)).alias("pages"))
-    per_rec = A.records(spark, folder).groupBy("archive").agg(F.count(F.lit(1)).alias("records"))
+    per_rec = A.catalogued(spark, folder).groupBy("archive").agg(F.count(F.lit(1)).alias("records"))
     found = per_page.join(per_rec, on="archive", how="left")
     catalog = table(spark, folder, "archive_catalog").select("archive", "month_start", F.lit(True).alias("_in"))
     j = found.join(catalog, on="archive", how="full")
@@ -443,7 +446,7 @@ def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_boundary_games(spark: SparkSession, folder: str) -> DataFrame:
-    r = G.with_header_fields(A.records(spark, folder)).withColumn("archive_month", pgn.archive_month("archive"))
+    r = A.catalogued(spark, folder).withColumn("archive_month", pgn.archive_month("archive"))
     return r.where(
         F.col("started_at").isNotNull() & ~F.col("game_month").eqNullSafe(F.col("archive_month"))
     ).select("page_id", "seq", "game_id", "archive_month", "game_month", "started_at")
@@ -451,7 +454,7 @@ def month_boundary_games(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_text_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Irregular WhiteElo and BlackElo values per archive (NULL when the tag is missing)."""
-    t = G.with_tags(A.records(spark, folder))
+    t = A.catalogued(spark, folder)
     sides = F.explode(
         F.array(
             F.struct(F.lit("white").alias("side"), F.col("white_elo_text").alias("value")),
@@ -468,7 +471,7 @@ def rating_text_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_players_by_month(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct White and Black names per archive month."""
-    r = G.with_header_fields(A.records(spark, folder)).withColumn("month", pgn.archive_month("archive"))
+    r = A.catalogued(spark, folder).withColumn("month", pgn.archive_month("archive"))
     names = r.select("month", F.explode(F.array("white", "black")).alias("name"))
     per = r.groupBy("month").agg(F.count(F.lit(1)).alias("_n")).select("month")
     est = names.where(F.col("name").isNotNull()).groupBy("month").agg(
@@ -502,4 +505,4 @@ def approx_top_openings(spark: SparkSession, folder: str, top: int = 20) -> Data
 
 def sampled_games(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
     """Bernoulli sample of the games table: each row kept with probability ``fraction``."""
-    return G.games_table(A.records(spark, folder)).sample(withReplacement=False, fraction=fraction, seed=seed)
+    return _games(spark, folder).select(*G.GAME_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)

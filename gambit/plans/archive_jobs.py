@@ -76,26 +76,30 @@ def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     return bad.select("page_id", "seq", "archive", "reason", "record")
 
 
+_CATALOGUED: dict[tuple, str] = {}
+
+
+def catalogued(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archive record with all derived columns, from a table written once per input.
+
+    The first call for a set of input files classifies the text and writes
+    the games table with its quarantine (``games.materialize``); later calls
+    in the session read that slim columnar table. Column ``status`` is
+    ``game`` or ``malformed``.
+    """
+    pages = table(spark, folder, "pgn_pages")
+    key = (spark.sparkContext.applicationId, folder, tuple(sorted(pages.inputFiles())))
+    path = _CATALOGUED.get(key)
+    if path is None:
+        path = run_dir(spark, "games")
+        G.materialize(split_records(pages), path)
+        _CATALOGUED[key] = path
+    return spark.read.parquet(path)
+
+
 def games(spark: SparkSession, folder: str) -> DataFrame:
-    """Well-formed games with header fields, computed lazily from the text."""
-    return G.games_from(
-        G.game_rows(records(spark, folder)),
-        extra=(
-            "page_id",
-            "seq",
-            "archive",
-            "game_id",
-            *G.HEADER_TAGS,
-            "started_at",
-            "game_month",
-            "white_elo_text",
-            "black_elo_text",
-            "white_elo",
-            "black_elo",
-            "white_known",
-            "black_known",
-        ),
-    )
+    """Well-formed games with header fields and every derived column."""
+    return catalogued(spark, folder).where(F.col("status") == "game").drop("status", "record")
 
 
 def archive_opening_stats(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -114,8 +118,8 @@ def archive_opening_stats(spark: SparkSession, folder: str, out: str | None = No
 
 
 def opening_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Statistics per five-key group, computed lazily (nothing written)."""
-    return S.opening_stats(G.games_table(records(spark, folder)))
+    """Statistics per five-key group of the archive's games."""
+    return S.opening_stats(games(spark, folder))
 
 
 def archive_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +137,7 @@ def archive_stats_file_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Five-key groups with more than 100 games."""
-    return S.opening_stats(G.games_table(records(spark, folder)), more_than=schema.REPORT_MIN_GAMES)
+    return S.opening_stats(games(spark, folder), more_than=schema.REPORT_MIN_GAMES)
 
 
 def stats_by_popularity(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,14 +156,14 @@ def stats_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def opening_performance_report(spark: SparkSession, folder: str) -> DataFrame:
     """Openings with more than 100 games ranked by average score; report written."""
-    report = R.opening_report(G.games_table(records(spark, folder)))
+    report = R.opening_report(games(spark, folder))
     files.write_opening_report(report, run_dir(spark, "opening_report"))
     return report
 
 
 def tempo_performance_report(spark: SparkSession, folder: str) -> DataFrame:
     """Openings ranked within each named tempo, with headings; report written."""
-    report = R.tempo_report(G.games_table(records(spark, folder)))
+    report = R.tempo_report(games(spark, folder))
     files.write_tempo_report(report, run_dir(spark, "tempo_report"))
     return report
 

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from gambit import schema
 from gambit.functions import pgn
-from gambit.operators import games as G
 from gambit.operators import reports as R
 from gambit.operators import stats as S
+from gambit.plans import archive_jobs
 from gambit.plans.workspace import run_dir, table
 from gambit.sinks import files
 from gambit.sources import stat_files as SF
-from gambit.sources.archive import split_records
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,9 +102,7 @@ def stats_vs_archive_reconciliation(spark: SparkSession, folder: str) -> DataFra
     stored = parsed.groupBy(*keys).agg(
         F.sum("game_count").alias("stored_games"), F.sum("score").alias("stored_score")
     )
-    games = G.games_table(split_records(table(spark, folder, "pgn_pages"))).withColumn(
-        "month", pgn.archive_month("archive")
-    )
+    games = archive_jobs.games(spark, folder).withColumn("month", pgn.archive_month("archive"))
     archived = games.groupBy(*keys).agg(
         F.sum("game_count").alias("archive_games"), F.sum("score").alias("archive_score")
     )

@@ -13,7 +13,6 @@ the result does not depend on where batch boundaries fall.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gambit import schema
 from gambit.operators import games as G
