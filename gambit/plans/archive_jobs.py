@@ -57,23 +57,14 @@ def game_header_fields(spark: SparkSession, folder: str) -> DataFrame:
     return G.header_fields(records(spark, folder))
 
 
-def materialized_games(spark: SparkSession, folder: str, path: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Write the games table and the quarantine in one pass; return both read back."""
-    path = path or run_dir(spark, "games")
-    G.materialize(records(spark, folder), path)
-    return G.read_materialized(spark, path, "game"), G.read_materialized(spark, path, "malformed")
-
-
 def games_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Well-formed games, written as a columnar table with its quarantine."""
-    games, _ = materialized_games(spark, folder)
-    return games.select(*G.GAME_COLUMNS)
+    """Well-formed games, read from the columnar games table (written with its quarantine)."""
+    return games(spark, folder).select(*G.GAME_COLUMNS)
 
 
 def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records that cannot be classified, written to the quarantine table."""
-    _, bad = materialized_games(spark, folder)
-    return bad.select("page_id", "seq", "archive", "reason", "record")
+    """Records that cannot be classified, read from the quarantine side of the games table."""
+    return quarantine(spark, folder)
 
 
 _CATALOGUED: dict[tuple, str] = {}
@@ -102,16 +93,23 @@ def games(spark: SparkSession, folder: str) -> DataFrame:
     return catalogued(spark, folder).where(F.col("status") == "game").drop("status", "record")
 
 
+def quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed records with the first failing reason and the record text."""
+    bad = catalogued(spark, folder).where(F.col("status") == "malformed")
+    return bad.select("page_id", "seq", "archive", "reason", "record")
+
+
 def archive_opening_stats(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Statistics per five-key group, written as a table and as the statistics file.
 
-    Writes ``games`` and its quarantine, ``stats`` (Parquet) and
-    ``stats_file`` (one pipe-delimited text file ascending by count) below
-    ``out``, overwriting an earlier run.
+    The records are classified once into the games table (``catalogued``);
+    this job writes ``quarantine`` and ``stats`` (Parquet) and ``stats_file``
+    (one pipe-delimited text file ascending by count) below ``out``,
+    overwriting an earlier run.
     """
     out = out or run_dir(spark, "archive_opening_stats")
-    game_rows, _ = materialized_games(spark, folder, f"{out}/games")
-    S.opening_stats(game_rows).write.mode("overwrite").parquet(f"{out}/stats")
+    quarantine(spark, folder).write.mode("overwrite").parquet(f"{out}/quarantine")
+    S.opening_stats(games(spark, folder)).write.mode("overwrite").parquet(f"{out}/stats")
     stats = spark.read.parquet(f"{out}/stats")
     files.write_stats_file(stats, f"{out}/stats_file")
     return stats
