@@ -12,15 +12,14 @@ Streaming query keeps, per ``game_ref``, only the delivery with the smallest
   if an even earlier delivery turns up late (``is_new`` false), so the result
   does not depend on arrival order;
 * ``foreachBatch`` writes each micro-batch into folders keyed by its batch
-  id: the games, the quarantine of malformed first deliveries, and partial
-  statistics, outcome and hourly counts of the new games. Overwriting a
-  batch's folder makes a replay after a failure idempotent, and the
-  checkpoint holds the offsets and the state, so a restart neither loses nor
-  repeats games.
+  id: the kept deliveries (the feed's games table and quarantine) and the
+  partial statistics of the new games. Overwriting a batch's folder makes a
+  replay after a failure idempotent, and the checkpoint holds the offsets
+  and the state, so a restart neither loses nor repeats games.
 
 Readers merge the per-batch folders: partial sums are summed again (the same
 consolidation that merges statistics files), games keep their earliest
-delivery.
+delivery, and outcome and hourly counts aggregate the first-seen games.
 """
 
 from __future__ import annotations
@@ -151,39 +150,23 @@ def _write_batch(df: DataFrame, path: str) -> None:
 
 
 def write_feed_batch(out: str):
-    """foreachBatch writer: games, quarantine and partial counts per batch id."""
+    """foreachBatch writer: the batch's kept deliveries and its partial statistics.
+
+    ``deliveries/batch_id=N`` holds every row the stateful step emitted (new
+    games, and earlier deliveries of known games that arrived late), with the
+    classification and outcome flags; ``stats_parts/batch_id=N`` the summed
+    statistics of the batch's new well-formed games. Both are overwritten on
+    a replay of the same batch.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            good = batch.where(F.col("reason").isNull())
-            new = batch.where(F.col("is_new"))
-            _write_batch(good.select(*GAME_SINK_COLUMNS), f"{out}/games/batch_id={batch_id}")
-            _write_batch(
-                new.where(F.col("reason").isNotNull()).select("game_ref", "delivery_id", "received_at", "reason"),
-                f"{out}/quarantine/batch_id={batch_id}",
-            )
-            new_games = new.where(F.col("reason").isNull()).withColumn("game_count", F.lit(1).cast("long"))
-            _write_batch(S.summed_stats(new_games), f"{out}/stats_parts/batch_id={batch_id}")
-            _write_batch(
-                new.agg(
-                    F.count(F.lit(1)).alias("games"),
-                    F.count_if("has_white_win").alias("white_wins"),
-                    F.count_if("has_black_win").alias("black_wins"),
-                    F.count_if("has_draw").alias("draws"),
-                ),
-                f"{out}/outcome_parts/batch_id={batch_id}",
-            )
-            _write_batch(
-                new.where(F.col("started_at").isNotNull())
-                .groupBy(pgn.hour_floor(F.col("started_at")).alias("hour"), "tempo")
-                .agg(
-                    F.count(F.lit(1)).alias("games"),
-                    F.count_if(F.col("score") == 1.0).alias("white_wins"),
-                    F.count_if(F.col("score") == 0.5).alias("draws"),
-                ),
-                f"{out}/hourly_parts/batch_id={batch_id}",
+            batch.write.mode("overwrite").parquet(f"{out}/deliveries/batch_id={batch_id}")
+            new_games = batch.where(F.col("is_new") & F.col("reason").isNull()).withColumn(
+                "game_count", F.lit(1).cast("long")
             )
+            S.summed_stats(new_games).write.mode("overwrite").parquet(f"{out}/stats_parts/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -215,13 +198,17 @@ def _parts(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
         raise
 
 
+def feed_deliveries(spark: SparkSession, out: str) -> DataFrame:
+    """All rows the stream kept, over every committed batch."""
+    return _parts(spark, f"{out}/deliveries", _OUTPUT_SCHEMA + ", batch_id int")
+
+
 def feed_games(spark: SparkSession, out: str) -> DataFrame:
-    """The written games table: one row per game_ref, its earliest delivery."""
-    games = _parts(spark, f"{out}/games", _CARRIED_SCHEMA)
-    cols = [c for c in GAME_SINK_COLUMNS]
+    """The written games table: one row per well-formed game_ref, its earliest delivery."""
+    good = feed_deliveries(spark, out).where(F.col("reason").isNull())
     return (
-        games.groupBy("game_ref")
-        .agg(F.min_by(F.struct(*cols), "delivery_id").alias("g"))
+        good.groupBy("game_ref")
+        .agg(F.min_by(F.struct(*GAME_SINK_COLUMNS), "delivery_id").alias("g"))
         .select("g.*")
     )
 
@@ -231,22 +218,38 @@ def feed_stats(spark: SparkSession, out: str) -> DataFrame:
     return S.consolidate(_parts(spark, f"{out}/stats_parts", schema.STATS_DDL))
 
 
+def _first_seen(spark: SparkSession, out: str) -> DataFrame:
+    return feed_deliveries(spark, out).where(F.col("is_new"))
+
+
 def feed_outcomes(spark: SparkSession, out: str) -> DataFrame:
-    parts = _parts(spark, f"{out}/outcome_parts", "games long, white_wins long, black_wins long, draws long")
-    return parts.agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ["games", "white_wins", "black_wins", "draws"]]
+    """Games (malformed included) and the three independent outcome counts."""
+    return _first_seen(spark, out).agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if("has_white_win").alias("white_wins"),
+        F.count_if("has_black_win").alias("black_wins"),
+        F.count_if("has_draw").alias("draws"),
     )
 
 
 def feed_hourly(spark: SparkSession, out: str) -> DataFrame:
-    parts = _parts(spark, f"{out}/hourly_parts", "hour timestamp, tempo string, games long, white_wins long, draws long")
-    return parts.groupBy("hour", "tempo").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ["games", "white_wins", "draws"]]
+    """Games per hour of start (UTC) and tempo, late arrivals counted in their start hour."""
+    return (
+        _first_seen(spark, out)
+        .where(F.col("started_at").isNotNull())
+        .groupBy(pgn.hour_floor(F.col("started_at")).alias("hour"), "tempo")
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            F.count_if(F.col("score") == 1.0).alias("white_wins"),
+            F.count_if(F.col("score") == 0.5).alias("draws"),
+        )
     )
 
 
 def feed_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return _parts(spark, f"{out}/quarantine", "game_ref string, delivery_id long, received_at timestamp, reason string")
+    """Malformed first deliveries with the first failing reason."""
+    bad = _first_seen(spark, out).where(F.col("reason").isNotNull())
+    return bad.select("game_ref", "delivery_id", "received_at", "reason")
 
 
 def hourly_windows(classified: DataFrame, lateness: str = "2 hours") -> DataFrame:
