@@ -42,15 +42,27 @@ def rank_by(
     return df.join(ranks, on=cond, how="left").drop(*["_k" + str(i) for i in range(len(keys))])
 
 
-def position_by(df: DataFrame, order: Sequence[str], name: str = "position", by_value: str | None = None) -> DataFrame:
-    """Distinct 1-based positions in ``order`` (ascending on every column).
+def position_by(
+    df: DataFrame, order: Sequence[str], name: str = "position", by_value: str | None = None, buckets: int = 64
+) -> DataFrame:
+    """Distinct 1-based positions ascending by ``by_value``; equal values in a free order.
 
-    The offset of each ``by_value`` value comes from its histogram (as in
-    ``rank_by``); only rows sharing that value are numbered together, by the
+    Rows sharing a value are spread over ``buckets`` hash buckets of the other
+    ``order`` columns, so a value held by most rows (say, groups of one game)
+    is numbered by many tasks. Offsets come from the small histogram of
+    (value, bucket); rows are then numbered within their bucket by the
     remaining order columns.
     """
     by_value = by_value or order[0]
-    ranked = rank_by(df, by_value, name="_offset", dtype="long")
     rest = [c for c in order if c != by_value] or [by_value]
-    w = Window.partitionBy(by_value).orderBy(*rest)
-    return ranked.withColumn(name, F.col("_offset") - 1 + F.row_number().over(w)).drop("_offset")
+    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*rest), F.lit(buckets)))
+    hist = bucketed.groupBy(by_value, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(by_value, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = hist.select(
+        F.col(by_value).alias("_v"), F.col("_bucket").alias("_b"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    joined = bucketed.join(
+        offsets, on=[bucketed[by_value].eqNullSafe(offsets["_v"]), bucketed["_bucket"] == offsets["_b"]], how="left"
+    )
+    w = Window.partitionBy(by_value, "_bucket").orderBy(*rest)
+    return joined.withColumn(name, F.col("_offset") + F.row_number().over(w)).drop("_offset", "_bucket", "_v", "_b")
