@@ -506,3 +506,58 @@ def approx_top_openings(spark: SparkSession, folder: str, top: int = 20) -> Data
 def sampled_games(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
     """Bernoulli sample of the games table: each row kept with probability ``fraction``."""
     return _games(spark, folder).select(*G.GAME_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# ---------------------------------------------------------------- further analyses
+
+
+def opening_score_intervals(spark: SparkSession, folder: str, z: float = 1.959963984540054) -> DataFrame:
+    """White's score per opening with more than 100 games, with a Wilson interval.
+
+    The interval treats the score share s / n as a proportion (a draw counts
+    half) and gives the bounds at confidence ``z`` (95% by default), so two
+    openings can be told apart only when their intervals do not overlap.
+    """
+    per = (
+        _games(spark, folder)
+        .groupBy("opening")
+        .agg(F.count(F.lit(1)).alias("game_count"), F.sum("score").alias("_s"))
+        .where(F.col("game_count") > schema.REPORT_MIN_GAMES)
+    )
+    n = F.col("game_count").cast("double")
+    p = F.col("_s") / n
+    z2 = z * z
+    centre = (p + z2 / (2 * n)) / (1 + z2 / n)
+    half = z * F.sqrt(p * (1 - p) / n + z2 / (4 * n * n)) / (1 + z2 / n)
+    return per.select(
+        "opening",
+        "game_count",
+        p.alias("average_score"),
+        (centre - half).alias("low"),
+        (centre + half).alias("high"),
+    )
+
+
+def player_repertoire(spark: SparkSession, folder: str, min_games: int = 20, top: int = 5) -> DataFrame:
+    """The ``top`` most played openings of every player with at least ``min_games`` games.
+
+    One row per (player, colour, opening) with rank <= ``top`` (ties at the
+    cut kept): games and the player's own score with that opening (White's
+    score as White, one minus it as Black). Games are first summed per
+    (player, colour, opening), so a very active account ranks its openings,
+    not its games.
+    """
+    g = _games(spark, folder)
+    sides = g.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("white").alias("player"), F.lit("white").alias("colour"), "opening", F.col("score").alias("s")),
+                F.struct(F.col("black").alias("player"), F.lit("black").alias("colour"), "opening", (1 - F.col("score")).alias("s")),
+            )
+        ).alias("x")
+    ).select("x.*").where(F.col("player").isNotNull())
+    per = sides.groupBy("player", "colour", "opening").agg(F.count(F.lit(1)).alias("games"), F.sum("s").alias("_s"))
+    totals = per.groupBy("player").agg(F.sum("games").alias("_total")).where(F.col("_total") >= min_games)
+    kept = per.join(totals, on="player", how="left_semi").withColumn("player_score", F.col("_s") / F.col("games"))
+    ranked = rank_by(kept, "games", by=["player", "colour"], descending=True)
+    return ranked.where(F.col("rank") <= top).select("player", "colour", "opening", "games", "player_score", "rank")

@@ -445,3 +445,27 @@ FROM firsts f JOIN wide w ON w.page_id = f.delivery_id
 WHERE w.started_at IS NOT NULL
   AND (epoch_us(f.received_at) - epoch_us(w.started_at::TIMESTAMPTZ)) / 60000000.0 > 120
 """
+
+OPENING_SCORE_INTERVALS_SQL = _BASE + """,
+per AS (SELECT opening, count(*) AS game_count, sum(score) / count(*) AS p FROM games
+        GROUP BY opening HAVING count(*) > 100),
+z AS (SELECT 1.959963984540054 AS z)
+SELECT opening, game_count, p AS average_score,
+       ((p + z * z / (2 * game_count)) - z * sqrt(p * (1 - p) / game_count + z * z / (4 * game_count * game_count)))
+           / (1 + z * z / game_count) AS low,
+       ((p + z * z / (2 * game_count)) + z * sqrt(p * (1 - p) / game_count + z * z / (4 * game_count * game_count)))
+           / (1 + z * z / game_count) AS high
+FROM per, z
+"""
+
+PLAYER_REPERTOIRE_SQL = _BASE + """,
+sides AS (
+    SELECT white AS player, 'white' AS colour, opening, score AS s FROM games WHERE white IS NOT NULL
+    UNION ALL
+    SELECT black AS player, 'black' AS colour, opening, 1 - score AS s FROM games WHERE black IS NOT NULL
+),
+per AS (SELECT player, colour, opening, count(*) AS games, sum(s) / count(*) AS player_score FROM sides GROUP BY ALL),
+kept AS (SELECT * FROM per WHERE player IN (SELECT player FROM per GROUP BY player HAVING sum(games) >= 20)),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY player, colour ORDER BY games DESC) AS INTEGER) AS rank FROM kept)
+SELECT * FROM ranked WHERE rank <= 5
+"""

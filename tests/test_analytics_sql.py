@@ -60,6 +60,8 @@ CASES = [
     (SJ.consolidated_tempo_report, SS.CONSOLIDATED_TEMPO_REPORT_SQL),
     (I.monthly_stats_refresh, Q.MONTHLY_STATS_REFRESH_SQL),
     (I.running_stats_merge, Q.RUNNING_STATS_MERGE_SQL),
+    (AJ.opening_score_intervals, Q.OPENING_SCORE_INTERVALS_SQL),
+    (AJ.player_repertoire, Q.PLAYER_REPERTOIRE_SQL),
 ]
 
 
