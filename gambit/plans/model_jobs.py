@@ -120,7 +120,8 @@ def opening_effect_model(spark: SparkSession, folder: str, min_games: int = sche
     A logistic model of White's score on the Elo expectation of the rating
     gap, the known-rating flags and the tempo is fitted to all games (grouped
     by those features first). An opening's effect is its mean residual
-    (score - prediction), with the standard error of that mean.
+    (score - prediction), with the standard error of that mean; effects are
+    relative to the average game, so they average to about zero over games.
     """
     out = run_dir(spark, "opening_effect_model")
     g = M.outcome_features(A.games(spark, folder))

@@ -255,9 +255,11 @@ def feed_quarantine(spark: SparkSession, out: str) -> DataFrame:
 def hourly_windows(classified: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Hourly counts by game start that finalise once the watermark passes the hour.
 
-    Deliveries are deduplicated by game_ref within the watermark; games that
-    start before the watermark (later than ``lateness``) are dropped, and each
-    hour is emitted once, in append mode, when it can no longer change.
+    Deliveries are deduplicated by game_ref within the watermark (the latest
+    start seen minus ``lateness``). An hour is written once, in append mode,
+    in the first batch that runs with the watermark past its end; a game
+    arriving after that is dropped. As in any Spark watermark, a late game
+    that arrives before its hour has been written may still be counted.
     """
     timed = classified.where(F.col("started_at").isNotNull()).withWatermark("started_at", lateness)
     once = timed.dropDuplicatesWithinWatermark(["game_ref"])
