@@ -127,6 +127,7 @@ def _score_rates(df: DataFrame, by: list[str]) -> DataFrame:
 
 
 def time_control_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Games, White's score, draw rate and number of tempos per exact time control."""
     g = _games(spark, folder)
     agg = g.groupBy("time_control").agg(
         F.count(F.lit(1)).alias("game_count"),
@@ -151,6 +152,7 @@ def termination_by_tempo(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def white_score_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """White's average score and draw rate per archive month and tempo."""
     agg = _score_rates(_month(_games(spark, folder)), ["month", "tempo"])
     return agg.select(
         "month",
@@ -174,6 +176,7 @@ def upset_rate_by_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def eco_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """ECO codes with more than 100 games ranked by White's average score."""
     g = _games(spark, folder)
     agg = (
         g.groupBy("eco")
@@ -191,6 +194,7 @@ def opening_family(opening: F.Column) -> F.Column:
 
 
 def opening_family_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening families (name before the variation) with more than 100 games ranked by score."""
     g = _games(spark, folder).withColumn("family", opening_family(F.col("opening")))
     agg = (
         g.groupBy("family")
@@ -202,6 +206,7 @@ def opening_family_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def draw_rate_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Openings with more than 100 games ranked by draw rate, most drawish first."""
     g = _games(spark, folder)
     agg = (
         g.groupBy("opening")
@@ -213,6 +218,7 @@ def draw_rate_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def band_gap_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """White's score and result rates per rating band and rating-gap class."""
     agg = _score_rates(_games(spark, folder), ["avg_elo_class", "rating_diff_class"])
     return agg.select(
         "avg_elo_class",
@@ -226,6 +232,7 @@ def band_gap_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tempo_gap_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """White's score and draw rate per tempo and rating-gap class."""
     agg = _score_rates(_games(spark, folder), ["tempo", "rating_diff_class"])
     return agg.select(
         "tempo",
@@ -250,6 +257,7 @@ def _named_tempo_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def opening_vs_tempo_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent openings' score against the average score of their tempo."""
     g = _named_tempo_games(spark, folder)
     per = g.groupBy("tempo", "opening").agg(F.count(F.lit(1)).alias("game_count"), F.sum("score").alias("_s"))
     w = Window.partitionBy("tempo")
@@ -265,6 +273,7 @@ def opening_vs_tempo_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rare_opening_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each named tempo's games whose opening has 100 games or fewer there."""
     g = _named_tempo_games(spark, folder)
     per = g.groupBy("tempo", "opening").agg(F.count(F.lit(1)).alias("n"))
     rare = F.col("n") <= schema.REPORT_MIN_GAMES
@@ -277,6 +286,7 @@ def rare_opening_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def opening_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per opening: games, games with both ratings known, mean ratings and gap."""
     g = _games(spark, folder)
     rated = F.col("white_known") & F.col("black_known")
     return g.groupBy("opening").agg(
@@ -305,6 +315,7 @@ def opening_band_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def eco_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """ECO codes used with several opening names, and names filed under several codes."""
     g = _games(spark, folder).where((F.col("eco") != schema.UNKNOWN) & (F.col("opening") != schema.UNKNOWN))
     pairs = g.groupBy("eco", "opening").agg(F.count(F.lit(1)).alias("n"))
 
@@ -430,6 +441,7 @@ def late_pages(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
 
 
 def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives in the catalog or the pages, with page and record counts."""
     pages = table(spark, folder, "pgn_pages")
     per_page = pages.groupBy("archive").agg(F.count(F.lit(1)).alias("pages"))
     per_rec = A.catalogued(spark, folder).groupBy("archive").agg(F.count(F.lit(1)).alias("records"))
@@ -446,6 +458,7 @@ def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_boundary_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose UTC start month differs from the month of their archive."""
     r = A.catalogued(spark, folder).withColumn("archive_month", pgn.archive_month("archive"))
     return r.where(
         F.col("started_at").isNotNull() & ~F.col("game_month").eqNullSafe(F.col("archive_month"))

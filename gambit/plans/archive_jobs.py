@@ -34,26 +34,32 @@ def pgn_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening, ECO, WhiteElo and BlackElo values of every record by the first-occurrence lookup."""
     return G.tag_values(records(spark, folder))
 
 
 def tempo_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Speed class of every record from the speed word before its first ``]``."""
     return G.tempo_classes(records(spark, folder))
 
 
 def player_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric ratings of every record (0 when unknown) with known-rating flags."""
     return G.player_ratings(records(spark, folder))
 
 
 def rating_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Average-rating band and rating-gap class of every record with usable ratings."""
     return G.rating_classes(records(spark, folder))
 
 
 def game_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """White's score of every record by substring search, with one-hot outcome counts."""
     return G.game_outcomes(records(spark, folder))
 
 
 def game_header_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Game id, players, Result tag, UTC start time, time control and termination per record."""
     return G.header_fields(records(spark, folder))
 
 

@@ -61,6 +61,7 @@ def consolidate_stat_folder(spark: SparkSession, path: str, out: str | None = No
 
 
 def copied_stats_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics files whose exact content is stored under more than one path."""
     return SF.copied_files(lines(spark, folder))
 
 
@@ -71,10 +72,12 @@ def consolidate_distinct_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stats_invariant_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded statistics lines whose counts disagree with each other or are negative."""
     return SF.invariant_violations(SF.parse_lines(lines(spark, folder)))
 
 
 def stats_file_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per statistics file: month, lines, decoded and quarantined lines, games, header."""
     return SF.file_coverage(lines(spark, folder))
 
 
@@ -84,12 +87,14 @@ def consolidated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consolidated_opening_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Openings ranked by average score over the consolidated statistics files; report written."""
     report = R.opening_report(consolidated(spark, folder))
     files.write_opening_report(report, run_dir(spark, "consolidated_opening_report"))
     return report
 
 
 def consolidated_tempo_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Openings ranked within each named tempo over the consolidated files, with headings; report written."""
     report = R.tempo_report(consolidated(spark, folder))
     files.write_tempo_report(report, run_dir(spark, "consolidated_tempo_report"))
     return report
