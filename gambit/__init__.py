@@ -1,0 +1 @@
+"""gambit: opening statistics, reports and rating models over PGN chess archives, on Apache Spark."""
