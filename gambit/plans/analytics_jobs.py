@@ -10,6 +10,7 @@ cross join.
 from __future__ import annotations
 
 import logging
+import random
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -517,7 +518,12 @@ def approx_top_openings(spark: SparkSession, folder: str, top: int = 20) -> Data
 
 
 def sampled_games(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
-    """Bernoulli sample of the games table: each row kept with probability ``fraction``."""
+    """Bernoulli sample of the games table: each row kept with probability ``fraction``.
+
+    Without a ``seed`` each call draws a new one, so calls differ while one
+    returned DataFrame gives the same rows every time it is evaluated.
+    """
+    seed = random.randrange(2**31) if seed is None else seed
     return _games(spark, folder).select(*G.GAME_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
 
 

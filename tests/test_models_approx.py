@@ -106,5 +106,9 @@ def test_top_openings_are_exact(spark, sf001):
 
 def test_sample_size_is_within_bounds(spark, sf001):
     n = A.games_table(spark, sf001).count()
-    k = AJ.sampled_games(spark, sf001).count()
+    sample = AJ.sampled_games(spark, sf001)
+    k = sample.count()
     assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
+    assert sample.count() == k  # one sample, however often it is evaluated
+    games = A.games_table(spark, sf001)
+    assert sample.join(games, on=list(sample.columns), how="left_anti").count() == 0
