@@ -92,9 +92,30 @@ def classify(records: DataFrame, record: str = "record") -> DataFrame:
     )
 
 
+def evaluated_once(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of ``df``, each computed once even when a filter follows.
+
+    Catalyst pushes a filter below the projection that computes the columns it
+    tests, so the tag lookups would run in the filter and again in the
+    projection. A one-element generator is a boundary filters do not cross.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def games_from(classified: DataFrame, extra: tuple[str, ...] = ("page_id", "seq", "archive")) -> DataFrame:
     """Well-formed games with their keys and measures (``game_count`` = 1)."""
-    return classified.where(F.col("reason").isNull()).select(
+    needed = [
+        *extra,
+        *schema.KEYS,
+        "score",
+        "draw_count",
+        "white_win_count",
+        "black_win_count",
+        "white_elo",
+        "black_elo",
+        "reason",
+    ]
+    return evaluated_once(classified, list(dict.fromkeys(needed))).where(F.col("reason").isNull()).select(
         *extra,
         *schema.KEYS,
         "score",
@@ -109,7 +130,8 @@ def games_from(classified: DataFrame, extra: tuple[str, ...] = ("page_id", "seq"
 
 def malformed_from(classified: DataFrame, extra: tuple[str, ...] = ("page_id", "seq", "archive"), record: str = "record") -> DataFrame:
     """Records that cannot be classified, with the first failing reason."""
-    return classified.where(F.col("reason").isNotNull()).select(*extra, "reason", record)
+    once = evaluated_once(classified, list(dict.fromkeys([*extra, "reason", record])))
+    return once.where(F.col("reason").isNotNull()).select(*extra, "reason", record)
 
 
 def games_table(records: DataFrame) -> DataFrame:

@@ -64,3 +64,10 @@ def test_rollup_expands_groups_not_games(spark, sf001):
 def test_classification_has_no_python(spark, sf001):
     rows = G.game_rows(split_records(table(spark, sf001, "pgn_pages")))
     assert not any(n in plan(rows) for n in PYTHON_NODES)
+
+
+def test_tag_lookups_run_once_before_the_well_formed_filter(spark, sf001):
+    p = plan(G.games_table(A.records(spark, sf001)))
+    filters = [ln for ln in p.splitlines() if "Filter " in ln]
+    assert any("isnull(reason" in ln for ln in filters)
+    assert not any("regexp" in ln or "Opening" in ln for ln in filters)
