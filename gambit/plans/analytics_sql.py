@@ -249,13 +249,12 @@ FROM flags GROUP BY opening
 """
 
 OPENING_BAND_MATRIX_SQL = _BASE + """,
-bands AS (SELECT unnest(['0-1199', '1200-1399', '1400-1599', '1600-1799', '1800-1999', '2000-2199',
-                         '2200-2399', '2400+', '?']) AS avg_elo_class),
 qualified AS (SELECT opening FROM games GROUP BY opening HAVING count(*) > 100),
+grid AS (SELECT opening, unnest(['0-1199', '1200-1399', '1400-1599', '1600-1799', '1800-1999', '2000-2199',
+                                 '2200-2399', '2400+', '?']) AS avg_elo_class FROM qualified),
 per AS (SELECT opening, avg_elo_class, count(*) AS n, sum(score) AS s FROM games GROUP BY ALL)
-SELECT q.opening, bands.avg_elo_class, coalesce(per.n, 0) AS game_count, per.s / per.n AS average_score
-FROM qualified q CROSS JOIN bands
-LEFT JOIN per ON per.opening = q.opening AND per.avg_elo_class = bands.avg_elo_class
+SELECT g.opening, g.avg_elo_class, coalesce(per.n, 0) AS game_count, per.s / per.n AS average_score
+FROM grid g LEFT JOIN per ON per.opening = g.opening AND per.avg_elo_class = g.avg_elo_class
 """
 
 ECO_NAME_CONFLICTS_SQL = _BASE + """,
@@ -448,14 +447,15 @@ WHERE w.started_at IS NOT NULL
 
 OPENING_SCORE_INTERVALS_SQL = _BASE + """,
 per AS (SELECT opening, count(*) AS game_count, sum(score) / count(*) AS p FROM games
-        GROUP BY opening HAVING count(*) > 100),
-z AS (SELECT 1.959963984540054 AS z)
+        GROUP BY opening HAVING count(*) > 100)
 SELECT opening, game_count, p AS average_score,
-       ((p + z * z / (2 * game_count)) - z * sqrt(p * (1 - p) / game_count + z * z / (4 * game_count * game_count)))
-           / (1 + z * z / game_count) AS low,
-       ((p + z * z / (2 * game_count)) + z * sqrt(p * (1 - p) / game_count + z * z / (4 * game_count * game_count)))
-           / (1 + z * z / game_count) AS high
-FROM per, z
+       ((p + 1.959963984540054^2 / (2 * game_count))
+        - 1.959963984540054 * sqrt(p * (1 - p) / game_count + 1.959963984540054^2 / (4 * game_count * game_count)))
+           / (1 + 1.959963984540054^2 / game_count) AS low,
+       ((p + 1.959963984540054^2 / (2 * game_count))
+        + 1.959963984540054 * sqrt(p * (1 - p) / game_count + 1.959963984540054^2 / (4 * game_count * game_count)))
+           / (1 + 1.959963984540054^2 / game_count) AS high
+FROM per
 """
 
 PLAYER_REPERTOIRE_SQL = _BASE + """,
