@@ -16,7 +16,7 @@ from gambit.operators import games as G
 from gambit.operators import reports as R
 from gambit.operators import stats as S
 from gambit.operators.ranking import rank_by
-from gambit.plans.workspace import run_dir, table
+from gambit.plans.workspace import run_dir, table, written
 from gambit.sinks import files
 from gambit.sources import stat_files
 from gambit.sources.archive import split_records, with_delimiter
@@ -133,9 +133,9 @@ def archive_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_stats_file_text(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the statistics file (header first), also written as one file."""
-    stats = opening_stats(spark, folder)
-    lines = files.stats_file_lines(stats)
-    files.write_lines(lines, run_dir(spark, "stats_file"), ["line_no"])
+    out = run_dir(spark, "stats_file")
+    lines = written(files.stats_file_lines(opening_stats(spark, folder)), f"{out}/lines")
+    files.write_lines(lines, f"{out}/file", ["line_no"])
     return lines
 
 
@@ -160,15 +160,17 @@ def stats_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def opening_performance_report(spark: SparkSession, folder: str) -> DataFrame:
     """Openings with more than 100 games ranked by average score; report written."""
-    report = R.opening_report(games(spark, folder))
-    files.write_opening_report(report, run_dir(spark, "opening_report"))
+    out = run_dir(spark, "opening_report")
+    report = written(R.opening_report(games(spark, folder)), f"{out}/rows")
+    files.write_opening_report(report, f"{out}/report")
     return report
 
 
 def tempo_performance_report(spark: SparkSession, folder: str) -> DataFrame:
     """Openings ranked within each named tempo, with headings; report written."""
-    report = R.tempo_report(games(spark, folder))
-    files.write_tempo_report(report, run_dir(spark, "tempo_report"))
+    out = run_dir(spark, "tempo_report")
+    report = written(R.tempo_report(games(spark, folder)), f"{out}/rows")
+    files.write_tempo_report(report, f"{out}/report")
     return report
 
 

@@ -10,7 +10,7 @@ from gambit.functions import pgn
 from gambit.operators import reports as R
 from gambit.operators import stats as S
 from gambit.plans import archive_jobs
-from gambit.plans.workspace import run_dir, table
+from gambit.plans.workspace import run_dir, table, written
 from gambit.sinks import files
 from gambit.sources import stat_files as SF
 
@@ -88,15 +88,17 @@ def consolidated(spark: SparkSession, folder: str) -> DataFrame:
 
 def consolidated_opening_report(spark: SparkSession, folder: str) -> DataFrame:
     """Openings ranked by average score over the consolidated statistics files; report written."""
-    report = R.opening_report(consolidated(spark, folder))
-    files.write_opening_report(report, run_dir(spark, "consolidated_opening_report"))
+    out = run_dir(spark, "consolidated_opening_report")
+    report = written(R.opening_report(consolidated(spark, folder)), f"{out}/rows")
+    files.write_opening_report(report, f"{out}/report")
     return report
 
 
 def consolidated_tempo_report(spark: SparkSession, folder: str) -> DataFrame:
     """Openings ranked within each named tempo over the consolidated files, with headings; report written."""
-    report = R.tempo_report(consolidated(spark, folder))
-    files.write_tempo_report(report, run_dir(spark, "consolidated_tempo_report"))
+    out = run_dir(spark, "consolidated_tempo_report")
+    report = written(R.tempo_report(consolidated(spark, folder)), f"{out}/rows")
+    files.write_tempo_report(report, f"{out}/report")
     return report
 
 
