@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("stats", help="opening statistics of raw PGN files")
     p.add_argument("paths", nargs="+")
     p.add_argument("--out", required=True)
+    p.add_argument("--fail-on-malformed", action="store_true", help="stop if any record is malformed")
     p = sub.add_parser("consolidate", help="merge statistics files of earlier runs")
     p.add_argument("paths", nargs="+")
     p.add_argument("--out", required=True)
@@ -38,7 +39,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"gambit {args.command}").getOrCreate()
     if args.command == "stats":
-        archive_jobs.pgn_file_stats(spark, args.paths, args.out)
+        policy = "fail" if args.fail_on_malformed else "quarantine"
+        archive_jobs.pgn_file_stats(spark, args.paths, args.out, on_malformed=policy)
     elif args.command == "consolidate":
         stat_file_jobs.consolidate_stat_folder(spark, args.paths, args.out)
     elif args.command == "outcomes":

@@ -105,16 +105,30 @@ def quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return bad.select("page_id", "seq", "archive", "reason", "record")
 
 
-def archive_opening_stats(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def _check_malformed(quarantined: DataFrame, on_malformed: str) -> None:
+    """Raise when ``on_malformed`` is ``fail`` and any record was quarantined."""
+    if on_malformed not in ("quarantine", "fail"):
+        raise ValueError(f"on_malformed must be 'quarantine' or 'fail', not {on_malformed!r}")
+    if on_malformed == "fail":
+        first = quarantined.select("reason").limit(1).collect()
+        if first:
+            raise ValueError(f"malformed record in the archive ({first[0]['reason']}); see the quarantine table")
+
+
+def archive_opening_stats(
+    spark: SparkSession, folder: str, out: str | None = None, on_malformed: str = "quarantine"
+) -> DataFrame:
     """Statistics per five-key group, written as a table and as the statistics file.
 
     The records are classified once into the games table (``catalogued``);
     this job writes ``quarantine`` and ``stats`` (Parquet) and ``stats_file``
     (one pipe-delimited text file ascending by count) below ``out``,
-    overwriting an earlier run.
+    overwriting an earlier run. ``on_malformed="fail"`` stops the job after
+    writing the quarantine if any record is malformed.
     """
     out = out or run_dir(spark, "archive_opening_stats")
-    quarantine(spark, folder).write.mode("overwrite").parquet(f"{out}/quarantine")
+    quarantined = written(quarantine(spark, folder), f"{out}/quarantine")
+    _check_malformed(quarantined, on_malformed)
     S.opening_stats(games(spark, folder)).write.mode("overwrite").parquet(f"{out}/stats")
     stats = spark.read.parquet(f"{out}/stats")
     files.write_stats_file(stats, f"{out}/stats_file")
@@ -208,14 +222,18 @@ def tag_inventory(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def pgn_file_stats(spark: SparkSession, paths: str | list[str], out: str) -> DataFrame:
+def pgn_file_stats(
+    spark: SparkSession, paths: str | list[str], out: str, on_malformed: str = "quarantine"
+) -> DataFrame:
     """Opening statistics of raw PGN files, written like the archive job.
 
     Writes the statistics table and file and the quarantine below ``out``;
     records are read from the files split at ``[Event `` by many tasks.
+    ``on_malformed="fail"`` stops after the quarantine if it is not empty.
     """
     classified = G.classify(read_pgn_files(spark, paths))
-    G.malformed_from(classified, extra=("archive", "record_id")).write.mode("overwrite").parquet(f"{out}/quarantine")
+    quarantined = written(G.malformed_from(classified, extra=("archive", "record_id")), f"{out}/quarantine")
+    _check_malformed(quarantined, on_malformed)
     S.opening_stats(G.games_from(classified, extra=("archive", "record_id"))).write.mode("overwrite").parquet(
         f"{out}/stats"
     )

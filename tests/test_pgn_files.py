@@ -71,3 +71,13 @@ def test_file_job_writes_the_statistics_file(spark, scratch_dir):
     assert rows(stats) == expected(spark, X.page_text())
     files = [f for f in os.listdir(os.path.join(scratch_dir, "out", "stats_file")) if f.startswith("part-")]
     assert len(files) == 1
+
+
+def test_malformed_records_can_fail_the_job(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "bad.pgn")
+    write(path, X.page_text() + X.render("m1", "Rated Blitz game", "ann", "1-0", "-", "1500", "A00", "Any"))
+    stats = A.pgn_file_stats(spark, path, os.path.join(scratch_dir, "q"))
+    assert stats.agg({"game_count": "sum"}).first()[0] == len(X.GAMES)
+    assert spark.read.parquet(os.path.join(scratch_dir, "q", "quarantine")).first()["reason"] == "bad_white_elo"
+    with pytest.raises(ValueError, match="bad_white_elo"):
+        A.pgn_file_stats(spark, path, os.path.join(scratch_dir, "f"), on_malformed="fail")
