@@ -580,3 +580,26 @@ def player_repertoire(spark: SparkSession, folder: str, min_games: int = 20, top
     kept = per.join(totals, on="player", how="left_semi").withColumn("player_score", F.col("_s") / F.col("games"))
     ranked = rank_by(kept, "games", by=["player", "colour"], descending=True)
     return ranked.where(F.col("rank") <= top).select("player", "colour", "opening", "games", "player_score", "rank")
+
+
+def opening_trend_breaks(spark: SparkSession, folder: str, z: float = 3.0, min_months: int = 6) -> DataFrame:
+    """Months where an opening's share of the month moves unusually against its own history.
+
+    For every opening with at least ``min_months`` month-to-month changes of
+    share (see ``monthly_opening_share``), a change is a break when it lies at
+    least ``z`` sample standard deviations from that opening's mean change.
+    The statistics are per opening over its (few) months, so the window holds
+    one row per month, never games.
+    """
+    shares = monthly_opening_share(spark, folder).where(F.col("change").isNotNull())
+    w = Window.partitionBy("opening")
+    scored = shares.select(
+        "*",
+        F.count(F.lit(1)).over(w).alias("_n"),
+        F.avg("change").over(w).alias("_mean"),
+        F.stddev_samp("change").over(w).alias("_sd"),
+    )
+    zscore = (F.col("change") - F.col("_mean")) / F.col("_sd")
+    return scored.where((F.col("_n") >= min_months) & (F.col("_sd") > 0) & (F.abs(zscore) >= z)).select(
+        "month", "opening", "games", "share", "previous_share", "change", zscore.alias("z")
+    )

@@ -469,3 +469,14 @@ kept AS (SELECT * FROM per WHERE player IN (SELECT player FROM per GROUP BY play
 ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY player, colour ORDER BY games DESC) AS INTEGER) AS rank FROM kept)
 SELECT * FROM ranked WHERE rank <= 5
 """
+
+OPENING_TREND_BREAKS_SQL = f"""
+WITH shares AS ({MONTHLY_OPENING_SHARE_SQL}),
+scored AS (
+    SELECT *, count(*) OVER (PARTITION BY opening) AS n, avg(change) OVER (PARTITION BY opening) AS mean,
+           stddev_samp(change) OVER (PARTITION BY opening) AS sd
+    FROM shares WHERE change IS NOT NULL
+)
+SELECT month, opening, games, share, previous_share, change, (change - mean) / sd AS z
+FROM scored WHERE n >= 6 AND sd > 0 AND abs((change - mean) / sd) >= 3
+"""

@@ -62,6 +62,7 @@ CASES = [
     (I.running_stats_merge, Q.RUNNING_STATS_MERGE_SQL),
     (AJ.opening_score_intervals, Q.OPENING_SCORE_INTERVALS_SQL),
     (AJ.player_repertoire, Q.PLAYER_REPERTOIRE_SQL),
+    (AJ.opening_trend_breaks, Q.OPENING_TREND_BREAKS_SQL),
 ]
 
 
