@@ -603,3 +603,40 @@ def opening_trend_breaks(spark: SparkSession, folder: str, z: float = 3.0, min_m
     return scored.where((F.col("_n") >= min_months) & (F.col("_sd") > 0) & (F.abs(zscore) >= z)).select(
         "month", "opening", "games", "share", "previous_share", "change", zscore.alias("z")
     )
+
+
+def rating_band_transition(spark: SparkSession, folder: str) -> DataFrame:
+    """How players move between rating bands from one archive month to the next.
+
+    A player's band in a month is the band of the mean of their known ratings
+    in that month's games (as either colour). Pairs of a player's bands in
+    consecutive calendar months are counted per (from_band, to_band) as
+    ``transitions``, with ``share`` = that count over all pairs leaving
+    ``from_band``. Games are
+    reduced to one row per (player, month) before the self-join, so an
+    active account joins months, not games.
+    """
+    g = _month(_games(spark, folder))
+    sides = g.select(
+        "month",
+        F.explode(
+            F.array(
+                F.struct(F.col("white").alias("player"), F.col("white_elo").alias("elo"), F.col("white_known").alias("known")),
+                F.struct(F.col("black").alias("player"), F.col("black_elo").alias("elo"), F.col("black_known").alias("known")),
+            )
+        ).alias("x"),
+    ).select("month", "x.*").where(F.col("player").isNotNull() & F.col("known"))
+    per = sides.groupBy("player", "month").agg(F.avg("elo").alias("_m"))
+    band = None
+    for bound, label in schema.RATING_BANDS:
+        band = (F.when if band is None else band.when)(F.col("_m") < bound, F.lit(label))
+    banded = per.select("player", "month", band.otherwise(F.lit(schema.TOP_BAND)).alias("band"))
+    nxt = banded.select(
+        "player",
+        F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01"))), -1), "yyyy-MM").alias("month"),
+        F.col("band").alias("to_band"),
+    )
+    pairs = banded.withColumnRenamed("band", "from_band").join(nxt, on=["player", "month"])
+    counts = pairs.groupBy("from_band", "to_band").agg(F.count(F.lit(1)).alias("transitions"))
+    w = Window.partitionBy("from_band")
+    return counts.withColumn("share", ratio("transitions", F.sum("transitions").over(w)))

@@ -480,3 +480,27 @@ scored AS (
 SELECT month, opening, games, share, previous_share, change, (change - mean) / sd AS z
 FROM scored WHERE n >= 6 AND sd > 0 AND abs((change - mean) / sd) >= 3
 """
+
+RATING_BAND_TRANSITION_SQL = _BASE + """,
+sides AS (
+    SELECT month, white AS player, w AS elo FROM games WHERE white IS NOT NULL AND NOT contains(wt, '?')
+    UNION ALL
+    SELECT month, black AS player, b AS elo FROM games WHERE black IS NOT NULL AND NOT contains(bt, '?')
+),
+per AS (SELECT player, month, avg(elo) AS m FROM sides GROUP BY ALL),
+banded AS (
+    SELECT player, month,
+           CASE WHEN m < 1200 THEN '0-1199' WHEN m < 1400 THEN '1200-1399' WHEN m < 1600 THEN '1400-1599'
+                WHEN m < 1800 THEN '1600-1799' WHEN m < 2000 THEN '1800-1999' WHEN m < 2200 THEN '2000-2199'
+                WHEN m < 2400 THEN '2200-2399' ELSE '2400+' END AS band
+    FROM per
+),
+pairs AS (
+    SELECT a.band AS from_band, b.band AS to_band
+    FROM banded a JOIN banded b
+      ON a.player = b.player
+     AND b.month = strftime(strptime(a.month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH, '%Y-%m')
+),
+counts AS (SELECT from_band, to_band, count(*) AS transitions FROM pairs GROUP BY ALL)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY from_band) AS share FROM counts
+"""

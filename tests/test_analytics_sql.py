@@ -63,6 +63,7 @@ CASES = [
     (AJ.opening_score_intervals, Q.OPENING_SCORE_INTERVALS_SQL),
     (AJ.player_repertoire, Q.PLAYER_REPERTOIRE_SQL),
     (AJ.opening_trend_breaks, Q.OPENING_TREND_BREAKS_SQL),
+    (AJ.rating_band_transition, Q.RATING_BAND_TRANSITION_SQL),
 ]
 
 
