@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,7 +61,7 @@ PAGE_SCHEMA = "page_id bigint, archive string, received_at timestamp, text strin
 
 
 def pages(spark: SparkSession, texts: list[str], archive: str = "standard_rated_2017-07.pgn") -> DataFrame:
-    rows = [(i + 1, archive, datetime(2017, 8, 2, 0, 0, i), t) for i, t in enumerate(texts)]
+    rows = [(i + 1, archive, datetime(2017, 8, 2) + timedelta(seconds=i), t) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, PAGE_SCHEMA)
 
 

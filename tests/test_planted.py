@@ -84,3 +84,21 @@ def test_watermark_drops_games_later_than_the_allowance(spark, scratch_dir):
     got = {r["hour_start"].hour: r["games"] for r in written}
     assert got.get(1) == 1  # the late game of hour 1 was dropped
     assert all(got.get(h) == 1 for h in range(0, 7))
+
+
+def test_clusters_separate_planted_profiles(spark, scratch_dir):
+    rng = np.random.default_rng(5)
+    games = []
+    low_strong = [f"Low Line {k}" for k in range(4)]
+    high_strong = [f"High Line {k}" for k in range(4)]
+    for i in range(4000):
+        opening = (low_strong + high_strong)[i % 8]
+        low = bool(rng.random() < 0.5)
+        elo = "1100" if low else "2500"
+        good = (opening in low_strong) == low
+        result = "1-0" if rng.random() < (0.85 if good else 0.15) else "0-1"
+        games.append((f"c{i}", "Rated Blitz game", "ann", result, elo, elo, "A00", opening))
+    folder = made_up_archive(spark, os.path.join(scratch_dir, "clusters"), games)
+    got = {r["opening"]: r["cluster"] for r in MJ.opening_profile_clusters(spark, folder, k=2).collect()}
+    assert len({got[o] for o in low_strong}) == 1 and len({got[o] for o in high_strong}) == 1
+    assert got[low_strong[0]] != got[high_strong[0]]
