@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents by MinHash bands and odd sketches.
 
-Each document's set of five-word shingles gives 128 MinHash samples. Groups of
-four samples are bands: documents that agree on a band are candidates, which
-misses a pair at the threshold once in 200,000. All samples are folded into an
+Each document's set of five-word shingles gives 512 MinHash samples. Groups of
+four of the first 128 are bands: documents that agree on a band are candidates,
+which misses a pair at the threshold once in 200,000. All samples are folded into an
 odd sketch, a bitmap in which each sample flips one bit. The number of bits that
 differ between two sketches tells how many samples differ, and so sorts out
 candidates far below the threshold. The rest are confirmed on their full sets.
@@ -28,10 +28,11 @@ from gambit.llm.components import connected
 from gambit.llm.shingles import mixed, shingle_sets
 from gambit.plans.workspace import run_dir, written
 
-SAMPLES, BAND = 128, 4
-SKETCH_BITS = 512
-#: Two sketches of sets with similarity 0.75 differ in 57 bits, give or take 9.
-MOST_FLIPS = 110
+#: MinHash samples in all, those of the bands, and how many make a band.
+SAMPLES, BANDED, BAND = 512, 128, 4
+SKETCH_BITS = 2048
+#: Two sketches of sets with similarity 0.75 differ in 227 bits, give or take 17.
+MOST_FLIPS = 305
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
 SIGNATURE = "doc_id long, n_shingles long, set_key long, set_sum long, bands array<long>, sketch array<long>"
 
@@ -45,7 +46,7 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size and keys, band keys and odd sketch of each text; no arrays for empty sets."""
     for batch in batches:
         start = 0
-        for run in in_runs(batch["text"], 4_000_000):
+        for run in in_runs(batch["text"], 1_000_000):
             hashes, counts = shingle_sets(run.to_pylist())
             full = np.flatnonzero(counts)
             begins = (np.cumsum(counts) - counts)[full]
@@ -57,13 +58,13 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 key[full] = np.bitwise_xor.reduceat(hashes, begins)
                 total[full] = np.add.reduceat(mixed(hashes + np.uint64(1)), begins)
             spread = mixed(samples + np.arange(SAMPLES, dtype=np.uint64))
-            bands = np.zeros((len(full), SAMPLES // BAND), np.uint64)
+            bands = np.zeros((len(full), BANDED // BAND), np.uint64)
             for i in range(BAND):
-                bands = mixed(bands + spread[:, i::BAND] + np.uint64(i))
+                bands = mixed(bands + spread[:, i:BANDED:BAND] + np.uint64(i))
             bits = (spread % np.uint64(SKETCH_BITS)).astype(np.int64)
-            flips = np.zeros((len(full), SKETCH_BITS), np.uint8)
-            np.add.at(flips, (np.arange(len(full))[:, None], bits), 1)
-            sketch = np.packbits(flips & 1, axis=1).view(np.uint64)
+            cells = np.arange(len(full))[:, None] * SKETCH_BITS + bits
+            flips = np.bincount(cells.ravel(), minlength=len(full) * SKETCH_BITS).reshape(-1, SKETCH_BITS) & 1
+            sketch = np.packbits(flips.astype(np.uint8), axis=1).view(np.uint64)
             of_full = np.full(len(run), -1)
             of_full[full] = np.arange(len(full))
             take = pa.array(of_full, pa.int64(), mask=of_full < 0)
