@@ -108,6 +108,8 @@ def distance(model: str = "model") -> Column:
 def _concentrated(rows: DataFrame, by: list[str]) -> DataFrame:
     """The minimum-covariance-determinant estimate of each group."""
     spark = rows.sparkSession
+    # There are few languages; sources may be many, so Spark chooses the join.
+    small = F.broadcast if by == ["lang"] else lambda models: models
     medians = rows.groupBy(*by).agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in FEATURES])
     start = F.struct(
         *[F.col(f"m_{a}") for a in FEATURES],
@@ -115,9 +117,9 @@ def _concentrated(rows: DataFrame, by: list[str]) -> DataFrame:
     )
     models, before = medians.select(*by, start.alias("model")), None
     for _ in range(MOST_STEPS):
-        near = rows.join(models.select(*by, "model"), by).withColumn("d", distance())
+        near = rows.join(small(models.select(*by, "model")), by).withColumn("d", distance())
         half = near.groupBy(*by).agg(F.percentile_approx("d", 0.5, 1000).alias("half"))
-        models = written(_estimates(near.join(half, by).where("d <= half"), by), run_dir(spark, "quality-model"))
+        models = written(_estimates(near.join(small(half), by).where("d <= half"), by), run_dir(spark, "quality-model"))
         volume = models.agg(F.sum("volume")).first()[0]
         if volume is None or before is not None and abs(before - volume) < 0.01:
             break
@@ -146,8 +148,9 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     out = counted
     for name, by in {"group": ["lang", "source"], "language": ["lang"]}.items():
         sizes = good.groupBy(*by).count().where(F.col("count") >= LEAST_GROUP).drop("count")
-        models = _concentrated(good.join(sizes, by, "left_semi"), by).select(*by, F.col("model").alias(f"by_{name}"))
-        out = out.join(models, by, "left")
+        models = _concentrated(good.join(F.broadcast(sizes) if name == "language" else sizes, by, "left_semi"), by)
+        models = models.select(*by, F.col("model").alias(f"by_{name}"))
+        out = out.join(F.broadcast(models) if name == "language" else models, by, "left")
     far = F.coalesce(*[F.when(F.col(f"by_{n}").isNotNull(), distance(f"by_{n}")) for n in ("group", "language")], F.lit(0.0))
     return out.withColumn("distance", far).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
