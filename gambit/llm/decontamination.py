@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ LEAKS = StructType().add("doc_id", "long").add("item_id", "long").add("score", "
 
 def trigram_places(words: list[bytes], known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """Keys and places of the trigrams made of known words only."""
-    ids = np.fromiter(map(known.get, words, [-1] * len(words)), np.int64, len(words))
+    ids = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
     if len(ids) < WIDTH:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     at = np.flatnonzero((ids[:-2] >= 0) & (ids[1:-1] >= 0) & (ids[2:] >= 0))
