@@ -47,7 +47,7 @@ def header_tag(record: Column | str, name: str) -> Column:
     """
     record = _col(record)
     prefix = "[" + name + ' "'
-    line = F.regexp_substr(record, F.lit("(?m)^" + re.escape(prefix) + "[^\n]*"))
+    line = F.regexp_substr(record, F.lit("(?md)^" + re.escape(prefix) + "[^\n]*"))
     rest = F.substr(line, F.lit(len(prefix) + 1))
     return F.when(rest.contains('"'), F.substring_index(rest, '"', 1))
 
@@ -168,7 +168,7 @@ def utc_start(date_text: Column, time_text: Column) -> Column:
     Built with an explicit UTC zone, so the result does not depend on the
     session time zone.
     """
-    ok = date_text.rlike(r"^\d{4}\.\d{2}\.\d{2}$") & time_text.rlike(r"^\d{2}:\d{2}:\d{2}$")
+    ok = date_text.rlike(r"^\d{4}\.\d{2}\.\d{2}$") & time_text.rlike(r"^\d{2}:[0-5]\d:[0-5]\d\z")
     ts = F.try_make_timestamp(
         _int_part(date_text, 1, 4),
         _int_part(date_text, 6, 2),

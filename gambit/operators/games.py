@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gambit import schema
 from gambit.functions import pgn
@@ -232,14 +233,15 @@ def game_rows(records: DataFrame) -> DataFrame:
     return classify(with_header_fields(records))
 
 
-def materialize(records: DataFrame, path: str) -> None:
+def materialize(records: DataFrame, path: str) -> StructType:
     """Write classified records as one columnar table, partitioned by status.
 
     ``status=game`` holds the well-formed games with every derived column;
     ``status=malformed`` the quarantine with reason and record text. Both
     carry the outcome substring flags and the record's length and two hashes
     (to compare copies without the text). One scan of the archive text feeds
-    both, and later jobs read the slim columnar table instead of re-parsing text.
+    both, and later jobs read the slim columnar table instead of re-parsing text. Returns the
+    schema, with which an empty table can be read too.
     """
     rows = game_rows(records)
     is_game = F.col("reason").isNull()
@@ -276,6 +278,7 @@ def materialize(records: DataFrame, path: str) -> None:
         F.when(is_game, F.lit("game")).otherwise(F.lit("malformed")).alias("status"),
     )
     out.write.mode("overwrite").partitionBy("status").parquet(path)
+    return out.schema
 
 
 def read_materialized(spark, path: str, status: str) -> DataFrame:

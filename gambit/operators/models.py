@@ -163,11 +163,12 @@ def player_pairs(games: DataFrame) -> DataFrame:
 
 
 def rating_step(pairs: DataFrame, ratings: DataFrame, prior_mean: float, prior_sd: float, scale: float = 400.0) -> DataFrame:
-    """One diagonal Newton step of the Elo (Bradley-Terry) likelihood with a normal prior.
+    """One ascent step of the Elo (Bradley-Terry) likelihood with a normal prior.
 
     For every player: g = k * sum(score - expected) - (r - mean) / sd^2 and
-    H = k^2 * sum(n p (1 - p)) + 1 / sd^2 over their games as either colour,
-    with k = ln 10 / scale; the new rating is r + g / H. The prior keeps
+    H = k^2 * sum(n / 2) + 1 / sd^2 over their games as either colour, with
+    k = ln 10 / scale; the new rating is r + g / H. Both players of a pair move
+    at once, and this H is large enough that they never overshoot. The prior keeps
     players with only wins or only losses finite.
     """
     k = LN10 / scale
@@ -182,12 +183,12 @@ def rating_step(pairs: DataFrame, ratings: DataFrame, prior_mean: float, prior_s
                 F.struct(
                     F.col("white").alias("player"),
                     (F.col("s") - F.col("n") * F.col("p")).alias("g"),
-                    (F.col("n") * F.col("p") * (1 - F.col("p"))).alias("h"),
+                    (F.col("n") / 2).alias("h"),
                 ),
                 F.struct(
                     F.col("black").alias("player"),
                     (F.col("n") * F.col("p") - F.col("s")).alias("g"),
-                    (F.col("n") * F.col("p") * (1 - F.col("p"))).alias("h"),
+                    (F.col("n") / 2).alias("h"),
                 ),
             )
         ).alias("x")

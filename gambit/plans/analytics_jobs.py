@@ -22,7 +22,7 @@ from gambit.operators import stats as S
 from gambit.operators.ranking import rank_by
 from gambit.operators.stats import ratio
 from gambit.plans import archive_jobs as A
-from gambit.plans.workspace import run_dir, table
+from gambit.plans.workspace import run_dir, table, written
 
 log = logging.getLogger(__name__)
 
@@ -413,9 +413,9 @@ def archive_validation_summary(
     path = run_dir(spark, "archive_validation_summary")
     summary.write.mode("overwrite").parquet(path)
     summary = spark.read.parquet(path)
-    over = summary.where(ratio("malformed", "records") > max_malformed_share).select("archive").limit(20).collect()
+    over = written(summary.where(ratio("malformed", "records") > max_malformed_share), f"{path}-alerts").count()
     if over:
-        message = f"archives above {max_malformed_share:.2%} malformed records: {[r.archive for r in over]}"
+        message = f"{over} archives above {max_malformed_share:.2%} malformed records, listed in {path}-alerts"
         if fail:
             raise ValueError(message)
         log.warning(message)

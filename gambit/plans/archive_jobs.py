@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gambit import schema
 from gambit.operators import games as G
@@ -73,25 +74,27 @@ def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine(spark, folder)
 
 
-_CATALOGUED: dict[tuple, str] = {}
+_CATALOGUED: dict[tuple, tuple[str, StructType]] = {}
 
 
 def catalogued(spark: SparkSession, folder: str) -> DataFrame:
     """Every archive record with all derived columns, from a table written once per input.
 
-    The first call for a set of input files classifies the text and writes
+    The first call for a state of the input files (their paths, sizes and
+    times of change) classifies the text and writes
     the games table with its quarantine (``games.materialize``); later calls
     in the session read that slim columnar table. Column ``status`` is
     ``game`` or ``malformed``.
     """
     pages = table(spark, folder, "pgn_pages")
-    key = (spark.sparkContext.applicationId, folder, tuple(sorted(pages.inputFiles())))
-    path = _CATALOGUED.get(key)
-    if path is None:
+    files_now = pages.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files_now.agg(F.count("*"), F.sum(F.xxhash64(*files_now.columns).cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, folder, *state)
+    if key not in _CATALOGUED:
         path = run_dir(spark, "games")
-        G.materialize(split_records(pages), path)
-        _CATALOGUED[key] = path
-    return spark.read.parquet(path)
+        _CATALOGUED[key] = path, G.materialize(split_records(pages), path)
+    path, columns = _CATALOGUED[key]
+    return spark.read.schema(columns).parquet(path)
 
 
 def games(spark: SparkSession, folder: str) -> DataFrame:

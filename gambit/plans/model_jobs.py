@@ -82,12 +82,12 @@ def outcome_model(spark: SparkSession, folder: str, out: str | None = None) -> D
 # ---------------------------------------------------------------- player ratings
 
 
-def player_rating_fit(spark: SparkSession, folder: str, iterations: int = 15, prior_sd: float = 350.0) -> DataFrame:
+def player_rating_fit(spark: SparkSession, folder: str, tolerance: float = 1.0, prior_sd: float = 350.0) -> DataFrame:
     """Elo-scale strength of every player, fitted to all archive results.
 
     Games are reduced to (white, black, games, White's score) per ordered
-    pair; ratings start at 1500 and take diagonal Newton steps of the
-    paired-comparison likelihood with a normal prior (mean 1500, sd
+    pair; ratings start at 1500 and ascend the
+    paired-comparison likelihood until no rating changes by ``tolerance``, with a normal prior (mean 1500, sd
     ``prior_sd``). Each iteration is two joins and one aggregation over the
     pair table, checkpointed to keep the plan short. Hot players (bots) are
     ordinary keys of a shuffle join that adaptive execution splits when skewed.
@@ -107,8 +107,12 @@ def player_rating_fit(spark: SparkSession, folder: str, iterations: int = 15, pr
         F.sum("n").cast("long").alias("games"), F.sum("s").alias("score")
     ).withColumn("rating", F.lit(1500.0))
     ratings = cut_lineage(ratings)
-    for _ in range(iterations):
-        ratings = cut_lineage(M.rating_step(pairs, ratings, 1500.0, prior_sd))
+    change = tolerance
+    while change is not None and change >= tolerance:
+        moved = cut_lineage(M.rating_step(pairs, ratings, 1500.0, prior_sd))
+        before = ratings.select("player", F.col("rating").alias("before"))
+        change = moved.join(before, "player").agg(F.max(F.abs(F.col("rating") - F.col("before")))).first()[0]
+        ratings = moved
     return ratings.select("player", "games", "score", "rating")
 
 

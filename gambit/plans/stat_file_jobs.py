@@ -32,14 +32,17 @@ def stat_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def consolidate_lines(spark: SparkSession, stat_lines: DataFrame, out: str | None = None) -> DataFrame:
+def consolidate_lines(
+    spark: SparkSession, stat_lines: DataFrame, out: str | None = None, quoted: bool = False
+) -> DataFrame:
     """Consolidated statistics of the given lines, with quarantine and file written.
 
     Writes ``quarantine`` (Parquet), ``stats`` (Parquet) and ``stats_file``
-    (pipe-delimited, header first, quoted keys) below ``out``.
+    (pipe-delimited, header first, quoted keys) below ``out``. ``quoted`` reads
+    quoted keys, as in the files that this library writes.
     """
     out = out or run_dir(spark, "consolidate")
-    classified = SF.classify_lines(stat_lines)
+    classified = SF.classify_lines(stat_lines, quoted=quoted)
     classified.where(F.col("kind") == SF.BAD).select("file_path", "line_no", "reason", "fields", "line").write.mode(
         "overwrite"
     ).parquet(f"{out}/quarantine")
@@ -57,7 +60,7 @@ def consolidate_stats_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def consolidate_stat_folder(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Consolidate every statistics file found under a folder or glob of files."""
-    return consolidate_lines(spark, SF.read_stat_files(spark, path), out)
+    return consolidate_lines(spark, SF.read_stat_files(spark, path), out, quoted=True)
 
 
 def copied_stats_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,20 +15,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` when it has fewer partitions than cores.
-
-    A large input arrives in many splits and is left as it is. A narrow one
-    (a few big row groups) would otherwise run all text parsing in a few
-    tasks; hashing on a key keeps the redistribution deterministic under
-    task retries.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
-
-
 def split_records(pages: DataFrame, text: str = "text", keep: tuple[str, ...] = ("page_id", "archive")) -> DataFrame:
     """One row per game record of each page.
 
@@ -38,10 +24,9 @@ def split_records(pages: DataFrame, text: str = "text", keep: tuple[str, ...] =
     position among the page's kept pieces; ``record`` is the piece verbatim.
 
     The cut and the filter run per page inside one projection, so a page's
-    records never leave the task that holds the page; only a narrow input is
-    first spread over the cores (``spread``).
+    records never leave the task that holds the page. Callers may repartition
+    a small input of few large row groups by page first.
     """
-    pages = spread(pages, keep[0])
     pieces = F.split(F.col(text), re.escape(schema.GAME_DELIMITER), -1)
     # A piece is blank unless some character is not white space; the search
     # stops at the first such character, normally the piece's first.
