@@ -33,7 +33,9 @@ SAMPLES, BANDED, BAND = 512, 128, 4
 SKETCH_BITS = 2048
 #: Two sketches of sets with similarity 0.75 differ in 227 bits, give or take 17.
 MOST_FLIPS = 305
-_FACTORS = np.random.default_rng(7).integers(0, 2**63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
+#: Classes of a band that are compared with as many others at once.
+BLOCK = 256
+_FACTORS = np.random.default_rng(7).integers(0, 2**31, SAMPLES, np.uint32) * np.uint32(2) + np.uint32(1)
 SIGNATURE = "doc_id long, n_shingles long, set_key long, set_sum long, bands array<long>, sketch array<long>"
 
 
@@ -53,8 +55,11 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             samples = np.empty((len(full), SAMPLES), np.uint64)
             key, total = np.zeros((2, len(run)), np.uint64)
             if len(full):
+                halves = (hashes >> np.uint64(32)).astype(np.uint32)
+                ordered = np.empty_like(halves)
                 for i, factor in enumerate(_FACTORS):
-                    samples[:, i] = np.minimum.reduceat(hashes * factor, begins)
+                    np.multiply(halves, factor, out=ordered)
+                    samples[:, i] = np.minimum.reduceat(ordered, begins)
                 key[full] = np.bitwise_xor.reduceat(hashes, begins)
                 total[full] = np.add.reduceat(mixed(hashes + np.uint64(1)), begins)
             spread = mixed(samples + np.arange(SAMPLES, dtype=np.uint64))
@@ -77,22 +82,70 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @F.arrow_udf(BooleanType())
 def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Whether the full shingle sets of two texts have similarity 0.75 or more."""
-    out = []
-    for a, b in zip(left, right):
-        hashes, counts = shingle_sets([a.as_py(), b.as_py()])
-        common = np.intersect1d(hashes[: counts[0]], hashes[counts[0] :], assume_unique=True).size
-        out.append(bool(common) and 100 * common >= 75 * (counts.sum() - common))
-    return pa.array(out, pa.bool_())
-
-
-def _confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose sketches and then full sets are similar enough."""
-    spark = pairs.sparkSession
-    a, b = (classes.select(F.col("doc_id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
-    flips = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, n) -> s + n)")
-    sizes = 100 * F.least("n_a", "n_b") >= 75 * F.greatest("n_a", "n_b")
-    likely = written(pairs.join(a, "a").join(b, "b").where(sizes & (flips <= MOST_FLIPS)).select("a", "b"), run_dir(spark, "near-pairs"))
+    """Whether the full shingle sets of two texts have similarity 0.75 or more.
+
+    Each different text of a batch is cut into shingles once.
+    """
+    texts = pa.concat_arrays([left.cast(pa.large_string()), right.cast(pa.large_string())]).dictionary_encode()
+    sets: list[np.ndarray] = []
+    for run in in_runs(texts.dictionary, 1_000_000):
+        hashes, counts = shingle_sets(run.to_pylist())
+        sets += np.split(hashes, np.cumsum(counts)[:-1])
+    of = texts.indices.to_numpy()
+    out = np.zeros(len(left), bool)
+    for i, (a, b) in enumerate(zip(of[: len(left)], of[len(left) :])):
+        common = np.intersect1d(sets[a], sets[b], assume_unique=True).size
+        out[i] = common and 100 * common >= 75 * (sets[a].size + sets[b].size - common)
+    return pa.array(out)
+
+
+def _members(rows: pa.ListScalar) -> dict[str, np.ndarray]:
+    """Columns of a block; lists become matrices."""
+    block = rows.values
+    columns = dict(zip([f.name for f in block.type], block.flatten()))
+    return {n: c.flatten().to_numpy().reshape(len(block), -1) if pa.types.is_list(c.type) else c.to_numpy() for n, c in columns.items()}
+
+
+def _likely_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of two blocks of a band whose components differ and whose sizes and sketches allow a link.
+
+    A pair comes only from the first band that it shares.
+    """
+    for batch in batches:
+        for band, main, left, right in zip(*(batch[c] for c in ("band", "main", "left", "right"))):
+            a, b = _members(left), _members(right)
+            n_a, n_b = a["n_shingles"][:, None], b["n_shingles"]
+            once = (b["root"] == main.as_py()) | (a["doc_id"][:, None] > b["doc_id"])
+            fits = (a["root"][:, None] != b["root"]) & once & (100 * np.minimum(n_a, n_b) >= 75 * np.maximum(n_a, n_b))
+            flips = np.zeros(fits.shape, np.int32)
+            for of_a, of_b in zip(a["sketch"].T, b["sketch"].T):
+                flips += np.bitwise_count((of_a[:, None] ^ of_b).view(np.uint64))
+            i, j = np.nonzero(fits & (flips <= MOST_FLIPS))
+            shared = a["bands"][i] == b["bands"][j]
+            first = a["bands"][i, shared.argmax(1)] == band.as_py() if len(i) else np.zeros(0, bool)
+            x, y = a["doc_id"][i[first]], b["doc_id"][j[first]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y))], names=["a", "b"])
+
+
+def _across_components(open_rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Likely pairs ``(a, b)`` of bands whose classes lie in several components.
+
+    Classes outside the band's ``main`` component meet all others, in blocks of
+    about ``BLOCK`` classes, so a large band is spread over many tasks.
+    """
+    sizes = open_rows.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    rows = open_rows.join(sizes, "band").join(classes.select("doc_id", "n_shingles", "bands", "sketch"), "doc_id")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    block = F.collect_list(F.struct("doc_id", "root", "n_shingles", "bands", "sketch"))
+    left = rows.where("root <> main").groupBy("band", "main", "block").agg(block.alias("left")).drop("block")
+    right = rows.groupBy("band", "block").agg(block.alias("right")).drop("block")
+    return left.join(right, "band").mapInArrow(_likely_in_blocks, "a long, b long")
+
+
+def _confirmed(likely: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets are similar enough."""
+    spark = likely.sparkSession
+    likely = written(likely, run_dir(spark, "near-pairs"))
     ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     with_texts = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -118,18 +171,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = written(placed.join(shared.select("band", "first"), "band"), run_dir(spark, "near-bands"))
 
     near_first = members.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
-    links = _confirmed(near_first, classes, documents)
+    a, b = (classes.select(F.col("doc_id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
+    flips = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, n) -> s + n)")
+    sizes = 100 * F.least("n_a", "n_b") >= 75 * F.greatest("n_a", "n_b")
+    links = _confirmed(near_first.join(a, "a").join(b, "b").where(sizes & (flips <= MOST_FLIPS)).select("a", "b"), documents)
     roots = connected(links)
 
     rooted = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("root", "doc_id").alias("root"))
     per_root = rooted.groupBy("band", "root").count()
     split = per_root.groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n")).where("n > 1")
     open_rows = written(rooted.join(split.select("band", "main"), "band"), run_dir(spark, "near-open"))
-    outside = open_rows.where("root <> main").select("band", F.col("doc_id").alias("a"), F.col("root").alias("root_a"))
-    others = open_rows.select("band", F.col("doc_id").alias("b"), F.col("root").alias("root_b"), "main")
-    rest = outside.join(others, "band").where("root_a <> root_b and (root_b = main or a > b)")
-    rest = rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    more = _confirmed(rest.join(near_first, ["a", "b"], "left_anti"), classes, documents)
+    rest = _across_components(open_rows, classes).join(near_first, ["a", "b"], "left_anti")
+    more = _confirmed(rest, documents)
     roots = connected(links.union(more))
 
     by_set = sets.join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")

@@ -48,7 +48,8 @@ def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     inverse[0] = 1
     np.cumprod(inverse, out=inverse)
     hashes, text = mixed((sums[end] - sums[begin]) * inverse[begin]), text[valid]
-    order = np.lexsort((hashes, text))
-    hashes, text = hashes[order], text[order]
+    borders = np.flatnonzero(text[1:] != text[:-1]) + 1
+    for of_text in np.split(hashes, borders):  # views
+        of_text.sort()
     new = np.r_[True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])]
     return hashes[new], np.bincount(text[new], minlength=len(texts))
