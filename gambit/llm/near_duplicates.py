@@ -5,7 +5,8 @@ four of the first 128 are bands: documents that agree on a band are candidates,
 which misses a pair at the threshold once in 200,000. All samples are folded into an
 odd sketch, a bitmap in which each sample flips one bit. The number of bits that
 differ between two sketches tells how many samples differ, and so sorts out
-candidates far below the threshold. The rest are confirmed on their full sets.
+candidates far below the threshold. A second sketch, of the whole set, bounds how
+many shingles differ. The rest are confirmed on their full sets.
 
 Documents with equal sets are one class, so copies never meet in pairs. In a
 band, classes are first compared with its smallest one only. What is left are
@@ -36,7 +37,7 @@ MOST_FLIPS = 305
 #: Classes of a band that are compared with as many others at once.
 BLOCK = 256
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, SAMPLES, np.uint32) * np.uint32(2) + np.uint32(1)
-SIGNATURE = "doc_id long, n_shingles long, set_key long, set_sum long, bands array<long>, sketch array<long>"
+SIGNATURE = "doc_id long, n_shingles long, set_key long, set_sum long, bands array<long>, sketch array<long>, set_sketch array<long>"
 
 
 def _long_lists(values: np.ndarray) -> pa.Array:
@@ -44,6 +45,13 @@ def _long_lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.reshape(-1).view(np.int64)))
 
 
+def odd_sketches(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A bitmap for each run of ``counts`` values, in which every value flips one bit."""
+    cells = np.repeat(np.arange(len(counts)), counts) * SKETCH_BITS + (values % np.uint64(SKETCH_BITS)).astype(np.int64)
+    odd = np.bincount(cells, minlength=len(counts) * SKETCH_BITS).reshape(-1, SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8), axis=1).view(np.uint64)
+
+
 def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size and keys, band keys and odd sketch of each text; no arrays for empty sets."""
     for batch in batches:
@@ -66,16 +74,14 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = np.zeros((len(full), BANDED // BAND), np.uint64)
             for i in range(BAND):
                 bands = mixed(bands + spread[:, i:BANDED:BAND] + np.uint64(i))
-            bits = (spread % np.uint64(SKETCH_BITS)).astype(np.int64)
-            cells = np.arange(len(full))[:, None] * SKETCH_BITS + bits
-            flips = np.bincount(cells.ravel(), minlength=len(full) * SKETCH_BITS).reshape(-1, SKETCH_BITS) & 1
-            sketch = np.packbits(flips.astype(np.uint8), axis=1).view(np.uint64)
+            of_samples = odd_sketches(spread.ravel(), np.full(len(full), SAMPLES))
+            of_sets = odd_sketches(hashes, counts[full])
             of_full = np.full(len(run), -1)
             of_full[full] = np.arange(len(full))
             take = pa.array(of_full, pa.int64(), mask=of_full < 0)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"][start : start + len(run)].cast(pa.int64()), pa.array(counts), pa.array(key.view(np.int64)), pa.array(total.view(np.int64)), _long_lists(bands).take(take), _long_lists(sketch).take(take)],
-                names=["doc_id", "n_shingles", "set_key", "set_sum", "bands", "sketch"],
+                [batch["doc_id"][start : start + len(run)].cast(pa.int64()), pa.array(counts), pa.array(key.view(np.int64)), pa.array(total.view(np.int64)), _long_lists(bands).take(take), _long_lists(of_samples).take(take), _long_lists(of_sets).take(take)],
+                names=["doc_id", "n_shingles", "set_key", "set_sum", "bands", "sketch", "set_sketch"],
             )
             start += len(run)
 
@@ -121,6 +127,10 @@ def _likely_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             for of_a, of_b in zip(a["sketch"].T, b["sketch"].T):
                 flips += np.bitwise_count((of_a[:, None] ^ of_b).view(np.uint64))
             i, j = np.nonzero(fits & (flips <= MOST_FLIPS))
+            # Of sets with similarity 0.75, a seventh of all elements at most are in one only, and each flips one bit at most.
+            apart = np.bitwise_count((a["set_sketch"][i] ^ b["set_sketch"][j]).view(np.uint64)).sum(1, dtype=np.int64)
+            near = 7 * apart <= a["n_shingles"][i] + b["n_shingles"][j]
+            i, j = i[near], j[near]
             shared = a["bands"][i] == b["bands"][j]
             first = a["bands"][i, shared.argmax(1)] == band.as_py() if len(i) else np.zeros(0, bool)
             x, y = a["doc_id"][i[first]], b["doc_id"][j[first]]
@@ -134,9 +144,9 @@ def _across_components(open_rows: DataFrame, classes: DataFrame) -> DataFrame:
     about ``BLOCK`` classes, so a large band is spread over many tasks.
     """
     sizes = open_rows.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    rows = open_rows.join(sizes, "band").join(classes.select("doc_id", "n_shingles", "bands", "sketch"), "doc_id")
+    rows = open_rows.join(sizes, "band").join(classes.select("doc_id", "n_shingles", "bands", "sketch", "set_sketch"), "doc_id")
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    block = F.collect_list(F.struct("doc_id", "root", "n_shingles", "bands", "sketch"))
+    block = F.collect_list(F.struct("doc_id", "root", "n_shingles", "bands", "sketch", "set_sketch"))
     left = rows.where("root <> main").groupBy("band", "main", "block").agg(block.alias("left")).drop("block")
     right = rows.groupBy("band", "block").agg(block.alias("right")).drop("block")
     return left.join(right, "band").mapInArrow(_likely_in_blocks, "a long, b long")
