@@ -1,35 +1,23 @@
 """Live game feed: exactly-once games table and running statistics.
 
 The feed delivers single PGN games; a game may be delivered again later
-(with a new ``delivery_id``) and some rows arrive twice. One Structured
-Streaming query keeps, per ``game_ref``, only the delivery with the smallest
-``delivery_id``:
-
-* records are classified first (stateless, JVM-side), so the stateful step
-  only carries small classified rows;
-* ``applyInPandasWithState`` keyed by ``game_ref`` remembers the smallest
-  delivery seen and emits a game when it is first seen (``is_new``), or again
-  if an even earlier delivery turns up late (``is_new`` false), so the result
-  does not depend on arrival order;
-* ``foreachBatch`` writes each micro-batch into folders keyed by its batch
-  id: the kept deliveries (the feed's games table and quarantine) and the
-  partial statistics of the new games. Overwriting a batch's folder makes a
-  replay after a failure idempotent, and the checkpoint holds the offsets
-  and the state, so a restart neither loses nor repeats games.
-
-Readers merge the per-batch folders: partial sums are summed again (the same
-consolidation that merges statistics files), games keep their earliest
-delivery, and outcome and hourly counts aggregate the first-seen games.
+(with a new ``delivery_id``) and some rows arrive twice. For every
+``game_ref`` only the delivery with the smallest ``delivery_id`` counts:
+
+* records are classified first, so only small rows are stored;
+* ``foreachBatch`` writes the earliest delivery of each game in a micro-batch
+  into a folder keyed by the batch id. Overwriting it makes a replay after a
+  failure idempotent, and the checkpoint holds the offsets, so a restart
+  neither loses nor repeats games.
+
+Readers choose the earliest delivery over all batches before they filter or
+sum, so no result depends on the order of arrival.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gambit import schema
 from gambit.functions import pgn
@@ -38,7 +26,7 @@ from gambit.operators import stats as S
 
 FEED_SCHEMA = "delivery_id bigint, game_ref string, received_at timestamp, record string"
 
-# Classified columns a feed game carries through the stateful step.
+# Classified columns a feed game is stored with.
 _CARRIED = [
     "game_ref",
     "delivery_id",
@@ -63,8 +51,6 @@ _CARRIED_SCHEMA = (
     "sum_white_elo double, sum_black_elo double, reason string, "
     "has_white_win boolean, has_black_win boolean, has_draw boolean"
 )
-_OUTPUT_SCHEMA = _CARRIED_SCHEMA + ", is_new boolean"
-_STATE_SCHEMA = "delivery_id bigint"
 
 GAME_SINK_COLUMNS = [
     "game_ref",
@@ -80,11 +66,12 @@ GAME_SINK_COLUMNS = [
 ]
 
 
-def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of feed deliveries from Parquet files landing in ``path``."""
+def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int = 1, files: str = "*") -> DataFrame:
+    """Stream of feed deliveries from the Parquet files in ``path`` whose names fit ``files``."""
     return (
         spark.readStream.schema(FEED_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("pathGlobFilter", files)
         .parquet(path)
     )
 
@@ -112,72 +99,25 @@ def classify_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
-def _keep_first_delivery(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Emit a game's earliest delivery once; re-emit only if an earlier one arrives."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.loc[[rows["delivery_id"].idxmin()]].copy()
-    first_id = int(best["delivery_id"].iloc[0])
-    if state.exists:
-        (seen,) = state.get
-        if first_id >= seen:
-            return
-        best["is_new"] = False
-    else:
-        best["is_new"] = True
-    state.update((first_id,))
-    yield best
-
-
-def first_deliveries(classified: DataFrame) -> DataFrame:
-    """Per game_ref, the delivery with the smallest delivery_id (stateful)."""
-    return (
-        classified.select(*_CARRIED)
-        .groupBy("game_ref")
-        .applyInPandasWithState(
-            _keep_first_delivery,
-            outputStructType=_OUTPUT_SCHEMA,
-            stateStructType=_STATE_SCHEMA,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-
-
-def _write_batch(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def earliest_deliveries(classified: DataFrame) -> DataFrame:
+    """Per game_ref, the delivery with the smallest delivery_id."""
+    return classified.groupBy("game_ref").agg(F.min_by(F.struct(*_CARRIED), "delivery_id").alias("g")).select("g.*")
 
 
 def write_feed_batch(out: str):
-    """foreachBatch writer: the batch's kept deliveries and its partial statistics.
-
-    ``deliveries/batch_id=N`` holds every row the stateful step emitted (new
-    games, and earlier deliveries of known games that arrived late), with the
-    classification and outcome flags; ``stats_parts/batch_id=N`` the summed
-    statistics of the batch's new well-formed games. Both are overwritten on
-    a replay of the same batch.
-    """
+    """foreachBatch writer: the earliest delivery of each game in the batch, at ``deliveries/batch_id=N``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.write.mode("overwrite").parquet(f"{out}/deliveries/batch_id={batch_id}")
-            new_games = batch.where(F.col("is_new") & F.col("reason").isNull()).withColumn(
-                "game_count", F.lit(1).cast("long")
-            )
-            S.summed_stats(new_games).write.mode("overwrite").parquet(f"{out}/stats_parts/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        earliest_deliveries(batch).write.mode("overwrite").parquet(f"{out}/deliveries/batch_id={batch_id}")
 
     return write
 
 
-def run_feed(spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
+def run_feed(spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int = 1, files: str = "*") -> None:
     """Consume every feed file available now, then stop (resumes from ``checkpoint``)."""
-    feed = read_feed(spark, source, max_files_per_trigger)
+    feed = read_feed(spark, source, max_files_per_trigger, files)
     query = (
-        first_deliveries(classify_deliveries(feed))
+        classify_deliveries(feed)
         .writeStream.foreachBatch(write_feed_batch(out))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -199,32 +139,24 @@ def _parts(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
 
 
 def feed_deliveries(spark: SparkSession, out: str) -> DataFrame:
-    """All rows the stream kept, over every committed batch."""
-    return _parts(spark, f"{out}/deliveries", _OUTPUT_SCHEMA + ", batch_id int")
+    """The earliest delivery of every game, over all committed batches."""
+    return earliest_deliveries(_parts(spark, f"{out}/deliveries", _CARRIED_SCHEMA))
 
 
 def feed_games(spark: SparkSession, out: str) -> DataFrame:
-    """The written games table: one row per well-formed game_ref, its earliest delivery."""
-    good = feed_deliveries(spark, out).where(F.col("reason").isNull())
-    return (
-        good.groupBy("game_ref")
-        .agg(F.min_by(F.struct(*GAME_SINK_COLUMNS), "delivery_id").alias("g"))
-        .select("g.*")
-    )
+    """One row per game whose earliest delivery is well-formed."""
+    return feed_deliveries(spark, out).where(F.col("reason").isNull()).select(*GAME_SINK_COLUMNS)
 
 
 def feed_stats(spark: SparkSession, out: str) -> DataFrame:
-    """Opening statistics of the feed: the per-batch partial sums consolidated."""
-    return S.consolidate(_parts(spark, f"{out}/stats_parts", schema.STATS_DDL))
-
-
-def _first_seen(spark: SparkSession, out: str) -> DataFrame:
-    return feed_deliveries(spark, out).where(F.col("is_new"))
+    """Opening statistics of the feed's games."""
+    games = feed_games(spark, out).withColumn("game_count", F.lit(1).cast("long"))
+    return S.summed_stats(games)
 
 
 def feed_outcomes(spark: SparkSession, out: str) -> DataFrame:
     """Games (malformed included) and the three independent outcome counts."""
-    return _first_seen(spark, out).agg(
+    return feed_deliveries(spark, out).agg(
         F.count(F.lit(1)).alias("games"),
         F.count_if("has_white_win").alias("white_wins"),
         F.count_if("has_black_win").alias("black_wins"),
@@ -235,7 +167,7 @@ def feed_outcomes(spark: SparkSession, out: str) -> DataFrame:
 def feed_hourly(spark: SparkSession, out: str) -> DataFrame:
     """Games per hour of start (UTC) and tempo, late arrivals counted in their start hour."""
     return (
-        _first_seen(spark, out)
+        feed_deliveries(spark, out)
         .where(F.col("started_at").isNotNull())
         .groupBy(pgn.hour_floor(F.col("started_at")).alias("hour"), "tempo")
         .agg(
@@ -247,8 +179,8 @@ def feed_hourly(spark: SparkSession, out: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    """Malformed first deliveries with the first failing reason."""
-    bad = _first_seen(spark, out).where(F.col("reason").isNotNull())
+    """Games whose earliest delivery is malformed, with the first failing reason."""
+    bad = feed_deliveries(spark, out).where(F.col("reason").isNotNull())
     return bad.select("game_ref", "delivery_id", "received_at", "reason")
 
 
@@ -261,7 +193,8 @@ def hourly_windows(classified: DataFrame, lateness: str = "2 hours") -> DataFram
     arriving after that is dropped. As in any Spark watermark, a late game
     that arrives before its hour has been written may still be counted.
     """
-    timed = classified.where(F.col("started_at").isNotNull()).withWatermark("started_at", lateness)
+    # A start after the arrival is a wrong date; it must not move the watermark.
+    timed = classified.where("started_at <= received_at").withWatermark("started_at", lateness)
     once = timed.dropDuplicatesWithinWatermark(["game_ref"])
     return (
         once.groupBy(F.window("started_at", "1 hour").alias("w"))
@@ -274,9 +207,9 @@ def hourly_windows(classified: DataFrame, lateness: str = "2 hours") -> DataFram
     )
 
 
-def run_hourly_windows(spark: SparkSession, source: str, out: str, checkpoint: str, lateness: str = "2 hours") -> None:
+def run_hourly_windows(spark: SparkSession, source: str, out: str, checkpoint: str, lateness: str = "2 hours", files: str = "*") -> None:
     """Append finalised hourly windows to Parquet files at ``out`` (file sink, exactly once)."""
-    feed = read_feed(spark, source)
+    feed = read_feed(spark, source, files=files)
     query = (
         hourly_windows(classify_deliveries(feed), lateness)
         .writeStream.format("parquet")

@@ -76,7 +76,7 @@ def test_late_earlier_delivery_replaces_the_kept_one(spark, scratch_dir):
     src = os.path.join(scratch_dir, "in")
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
 
-    def mk(i, h):
+    def mk(i, h, record=record):
         return spark.createDataFrame(
             [(i, "abcdefgh", f"2019-01-01 {h}:00:00", record)],
             "delivery_id long, game_ref string, received_at string, record string",
@@ -84,11 +84,17 @@ def test_late_earlier_delivery_replaces_the_kept_one(spark, scratch_dir):
 
     mk(9, "11").coalesce(1).write.mode("append").parquet(src)
     feed.run_feed(spark, src, out, ckpt)
-    mk(3, "12").coalesce(1).write.mode("append").parquet(src)
+    mk(3, "12", record.replace("Sicilian Defense", "French Defense")).coalesce(1).write.mode("append").parquet(src)
     feed.run_feed(spark, src, out, ckpt)
     games = feed.feed_games(spark, out).collect()
     assert [(g["game_ref"], g["delivery_id"]) for g in games] == [("abcdefgh", 3)]
-    assert feed.feed_stats(spark, out).first()["game_count"] == 1
+    assert [(r["opening"], r["game_count"]) for r in feed.feed_stats(spark, out).collect()] == [("French Defense", 1)]
+
+    # A malformed delivery that is earlier still takes the game out and into the quarantine.
+    mk(1, "13", record.replace('[Result "1-0"]\n', "").replace('[Opening "Sicilian Defense"]\n', "")).coalesce(1).write.mode("append").parquet(src)
+    feed.run_feed(spark, src, out, ckpt)
+    assert feed.feed_games(spark, out).count() == feed.feed_stats(spark, out).count() == 0
+    assert [r["delivery_id"] for r in feed.feed_quarantine(spark, out).collect()] == [1]
 
 
 def test_pages_stream_equals_batch(spark, sf001, scratch_dir):
