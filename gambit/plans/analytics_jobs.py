@@ -582,27 +582,34 @@ def player_repertoire(spark: SparkSession, folder: str, min_games: int = 20, top
     return ranked.where(F.col("rank") <= top).select("player", "colour", "opening", "games", "player_score", "rank")
 
 
-def opening_trend_breaks(spark: SparkSession, folder: str, z: float = 3.0, min_months: int = 6) -> DataFrame:
-    """Months where an opening's share of the month moves unusually against its own history.
-
-    For every opening with at least ``min_months`` month-to-month changes of
-    share (see ``monthly_opening_share``), a change is a break when it lies at
-    least ``z`` sample standard deviations from that opening's mean change.
-    The statistics are per opening over its (few) months, so the window holds
-    one row per month, never games.
+def trend_breaks(shares: DataFrame, z: float = 3.0, min_months: int = 6) -> DataFrame:
+    """Rows of ``shares`` whose ``change`` stands out from the opening's other changes.
+
+    A change is a break when it lies at least ``z`` standard deviations from the
+    mean of the opening's *other* changes, so a jump does not hide itself. The
+    deviation is at least the sampling error of a change, so that steady openings
+    are not flagged for noise. Openings need ``min_months`` changes.
     """
-    shares = monthly_opening_share(spark, folder).where(F.col("change").isNotNull())
-    w = Window.partitionBy("opening")
-    scored = shares.select(
+    w = Window.partitionBy("opening")  # one row per month, never games
+    scored = shares.where(F.col("change").isNotNull()).select(
         "*",
-        F.count(F.lit(1)).over(w).alias("_n"),
-        F.avg("change").over(w).alias("_mean"),
-        F.stddev_samp("change").over(w).alias("_sd"),
+        (F.count(F.lit(1)).over(w) - 1).alias("_n"),
+        (F.sum("change").over(w) - F.col("change")).alias("_sum"),
+        (F.sum(F.col("change") * F.col("change")).over(w) - F.col("change") * F.col("change")).alias("_squares"),
+        ((F.col("share") + F.col("previous_share")) / 2).alias("_p"),
     )
-    zscore = (F.col("change") - F.col("_mean")) / F.col("_sd")
-    return scored.where((F.col("_n") >= min_months) & (F.col("_sd") > 0) & (F.abs(zscore) >= z)).select(
-        "month", "opening", "games", "share", "previous_share", "change", zscore.alias("z")
+    mean = F.col("_sum") / F.col("_n")
+    spread = (F.col("_squares") - F.col("_sum") * mean) / (F.col("_n") - 1)
+    sampling = 2 * F.col("_p") * (1 - F.col("_p")) * F.col("share") / F.col("games")
+    scored = scored.where((F.col("_n") >= min_months - 1) & (F.col("_p") < 1)).withColumn(
+        "z", (F.col("change") - mean) / F.sqrt(F.greatest(spread, sampling))
     )
+    return scored.where(F.abs("z") >= z).select("month", "opening", "games", "share", "previous_share", "change", "z")
+
+
+def opening_trend_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Months where an opening's share of the month moves unusually against its other months."""
+    return trend_breaks(monthly_opening_share(spark, folder))
 
 
 def rating_band_transition(spark: SparkSession, folder: str) -> DataFrame:

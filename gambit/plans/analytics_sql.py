@@ -472,13 +472,19 @@ SELECT * FROM ranked WHERE rank <= 5
 
 OPENING_TREND_BREAKS_SQL = f"""
 WITH shares AS ({MONTHLY_OPENING_SHARE_SQL}),
+changes AS (SELECT * FROM shares WHERE change IS NOT NULL),
+others AS (
+    SELECT a.month, a.opening, count(*) AS n, avg(b.change) AS mean, var_samp(b.change) AS spread
+    FROM changes a JOIN changes b ON a.opening = b.opening AND a.month <> b.month
+    GROUP BY ALL HAVING count(*) >= 5
+),
 scored AS (
-    SELECT *, count(*) OVER (PARTITION BY opening) AS n, avg(change) OVER (PARTITION BY opening) AS mean,
-           stddev_samp(change) OVER (PARTITION BY opening) AS sd
-    FROM shares WHERE change IS NOT NULL
+    SELECT c.*, (share + previous_share) / 2 AS p, mean, spread
+    FROM changes c JOIN others o ON c.month = o.month AND c.opening = o.opening
 )
-SELECT month, opening, games, share, previous_share, change, (change - mean) / sd AS z
-FROM scored WHERE n >= 6 AND sd > 0 AND abs((change - mean) / sd) >= 3
+SELECT month, opening, games, share, previous_share, change,
+       (change - mean) / sqrt(greatest(spread, 2 * p * (1 - p) * share / games)) AS z
+FROM scored WHERE p < 1 AND abs(change - mean) >= 3 * sqrt(greatest(spread, 2 * p * (1 - p) * share / games))
 """
 
 RATING_BAND_TRANSITION_SQL = _BASE + """,
