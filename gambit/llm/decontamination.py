@@ -128,7 +128,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, least: float = LEAK) -> D
                 for doc_id, text in zip(batch["doc_id"], batch["text"]):
                     words = words_of(text.as_py())
                     keys, at = trigram_places(words, known)
-                    hit = np.isin(keys, keys_of_seeds)
+                    hit = keys_of_seeds[np.minimum(np.searchsorted(keys_of_seeds, keys), len(keys_of_seeds) - 1)] == keys
                     windows: dict[int, set[int]] = defaultdict(set)
                     for key, place in zip(keys[hit].tolist(), at[hit].tolist()):
                         for number, offset in seeds[key]:
