@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,6 +23,10 @@ from tokenizers import Tokenizer
 from gambit.llm.bpe import WordBpe, in_runs
 
 BLOCK_TOKENS = 1 << 20
+#: A control character that is a word of its own, and how many chunks one library call joins with it.
+MARK, JOINED = "\x01", 20_000
+#: Characters of the texts that are encoded together; bounds the memory of a task.
+RUN_CHARS = 4_000_000
 PACKED = "shard int, doc_id long, n_tokens long, packed binary"
 BLOCK = "shard int, start long, bits int, doc_ids array<long>, counts array<long>, payload binary"
 
@@ -49,10 +55,30 @@ class LibraryEncoder(WordBpe):
         self.library.no_padding()
         self.library.no_truncation()
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of each text. Words end at punctuation anyway; cut off before it, fewer chunks differ."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        return super().encode(pc.replace_substring_regex(texts, r"([A-Za-z])([.,])(\s)", r"\1 \2\3"))
+
     def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self.library.encode_batch_fast(chunks, add_special_tokens=False)]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for e in ids for i in e), np.int32, counts.sum()), counts
+        """Many chunks are one call's text, each followed by a word that none of them holds."""
+        if any(MARK in c for c in chunks):
+            ids = [e.ids for e in self.library.encode_batch_fast(chunks, add_special_tokens=False)]
+            counts = np.fromiter(map(len, ids), np.int64, len(ids))
+            return np.fromiter((i for e in ids for i in e), np.int32, counts.sum()), counts
+        ids = np.concatenate([self._joined(chunks[i : i + JOINED]) for i in range(0, len(chunks), JOINED)])
+        ends = np.flatnonzero(ids == self.final[ord(MARK)])
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+    def _joined(self, chunks: list[str]) -> np.ndarray:
+        text = f" {MARK} ".join([*chunks, ""])
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+
+@lru_cache(maxsize=1)
+def library_encoder(definition: str) -> LibraryEncoder:
+    """The encoder, built once in each Python worker."""
+    return LibraryEncoder(definition)
 
 
 def write_token_blocks(documents: DataFrame, definition: str, end_id: int, path: str, shards: int) -> None:
@@ -63,6 +89,7 @@ def write_token_blocks(documents: DataFrame, definition: str, end_id: int, path:
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(definition)
+    bits = int(WordBpe(definition).size - 1).bit_length()
     bounds = sorted(set(documents.approxQuantile("doc_id", [i / shards for i in range(1, shards)], 0.2 / shards) if shards > 1 else []))
     shard = F.lit(0)
     if bounds:
@@ -70,11 +97,10 @@ def write_token_blocks(documents: DataFrame, definition: str, end_id: int, path:
         shard = F.when(F.col("doc_id").isNull(), 0).otherwise(F.size(F.filter(limits, lambda b: b < F.col("doc_id"))))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = LibraryEncoder(shared.value)
-        bits = int(model.size - 1).bit_length()
+        model = library_encoder(shared.value)
         for batch in batches:
             start = 0
-            for run in in_runs(batch["text"]):
+            for run in in_runs(batch["text"], RUN_CHARS):
                 lists = model.encode(run)
                 flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
                 packed = [pack(np.append(flat[a:b], end_id), bits) for a, b in zip(ends[:-1], ends[1:])]
@@ -83,13 +109,12 @@ def write_token_blocks(documents: DataFrame, definition: str, end_id: int, path:
                 start += len(run)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = int(WordBpe(shared.value).size - 1).bit_length()
         start, held = 0, []
 
         def block() -> pa.RecordBatch:
             shard, ids, counts, packed = zip(*held)
             return pa.RecordBatch.from_pylist(
-                [{"shard": shard[0], "start": start, "bits": size, "doc_ids": ids, "counts": counts, "payload": b"".join(packed)}],
+                [{"shard": shard[0], "start": start, "bits": bits, "doc_ids": ids, "counts": counts, "payload": b"".join(packed)}],
                 schema=pa.schema([("shard", pa.int32()), ("start", pa.int64()), ("bits", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("payload", pa.binary())]),
             )
 

@@ -68,6 +68,16 @@ def test_encoding_equals_the_library():
     assert [model.decode(np.array(i, int)) for i in ids] == [library.decode(i, skip_special_tokens=False) for i in ids]
 
 
+def test_joined_chunks_encode_like_single_texts():
+    """Marks, special tokens and punctuation in odd places; also in the later part of a column."""
+    with open(VOCABULARY) as f:
+        model = token_files.LibraryEncoder(f.read())
+    texts = ["Ab, CD. x,\ty.", None, "a\x1cb, c", "e, \u0301a", "it's, we'LL. 1,2, b1. ", "\u3000x,", "<|endoftext|>, hi. ", "a\x01b, c"]
+    for part in (texts[:6], texts):
+        found = model.encode(pa.array(["before, it", *part])[1:]).to_pylist()
+        assert found == [model.library.encode(t or "", add_special_tokens=False).ids for t in part]
+
+
 def test_token_blocks_round_trip(spark, documents, scratch_dir):
     library = Tokenizer.from_file(VOCABULARY)
     token_files.write_token_blocks(documents, bpe.read_definition(spark, VOCABULARY), 2, f"{scratch_dir}/blocks", 3)
