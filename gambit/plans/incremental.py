@@ -1,7 +1,7 @@
 """Incremental batch jobs that keep persisted statistics current.
 
 Both jobs keep their state in Parquet tables under one folder and commit a run
-by appending one row to a ``commits`` table as its last step. Anything a
+by appending to a small table (``sources`` or ``commits``) as its last step. Anything a
 crashed run wrote before its commit is ignored by readers and overwritten by
 the next run, so reruns never count anything twice.
 """
@@ -31,34 +31,35 @@ def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 # ------------------------------------------------------- per-archive statistics
 
 ARCHIVE_STATS_COLUMNS = ["archive", "month_start", *schema.STATS_COLUMNS]
+SOURCES_DDL = "run long, archive string, pages long, checksum decimal(38,0)"
 
 
 def refresh_archive_stats(spark: SparkSession, pages: DataFrame, catalog: DataFrame, folder: str) -> DataFrame:
-    """Recompute the statistics of every archive with pages received since the last run.
+    """Recompute the statistics of every archive whose pages differ from those of its last run.
 
     The table at ``folder/stats`` is partitioned by archive; only partitions
-    of archives with new pages are replaced (dynamic partition overwrite), and
-    each is recomputed from all of its pages, so late pages are included and
-    the result does not depend on arrival order. The run is committed by
-    appending its high-water mark of ``received_at`` to ``folder/commits``.
+    of changed archives are replaced (dynamic partition overwrite), and each
+    is recomputed from all of its pages, so the result does not depend on
+    arrival order or times. A run is committed by appending, for each changed
+    archive, the count and checksum of its pages' ids and arrival times to
+    ``folder/sources``.
     """
-    commits = _read_or_empty(spark, f"{folder}/commits", "run long, high_water timestamp")
-    last = commits.agg(F.max("high_water").alias("hw"), F.coalesce(F.max("run"), F.lit(0)).alias("run")).first()
-    arrived = pages if last["hw"] is None else pages.where(F.col("received_at") > F.lit(last["hw"]))
-    changed = arrived.select("archive").distinct()
-    todo = pages.join(changed, on="archive", how="left_semi")
-    games = G.games_table(split_records(todo))
-    stats = S.summed_stats(games, keys=["archive", *schema.KEYS])
-    # One catalog row per monthly archive: small by construction.
-    months = catalog.select("archive", "month_start")
-    out = stats.join(F.broadcast(months), on="archive", how="left").select(*ARCHIVE_STATS_COLUMNS)
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("archive").parquet(
-        f"{folder}/stats"
+    page = F.xxhash64("page_id", "received_at").cast("decimal(38,0)")
+    current = pages.where("archive is not null").groupBy("archive").agg(F.count("*").alias("pages"), F.sum(page).alias("checksum"))
+    known = _read_or_empty(spark, f"{folder}/sources", SOURCES_DDL)
+    seen = known.groupBy("archive").agg(F.max_by(F.struct("pages", "checksum"), "run").alias("seen"), F.max("run").alias("run"))
+    state = current.join(seen, "archive", "left").select(
+        (F.coalesce("run", F.lit(0)) + 1).alias("run"), "archive", "pages", "checksum", "seen"
     )
-    high_water = pages.agg(F.max("received_at")).first()[0]
-    spark.createDataFrame([(last["run"] + 1, high_water)], "run long, high_water timestamp").write.mode(
-        "append"
-    ).parquet(f"{folder}/commits")
+    # One row per monthly archive: small by construction.
+    changed = state.where(~F.struct("pages", "checksum").eqNullSafe(F.col("seen"))).drop("seen").collect()
+    if changed:
+        # A list of names filters at the scan; a join would shuffle the text by archive.
+        todo = pages.where(F.col("archive").isin([row["archive"] for row in changed]))
+        stats = S.summed_stats(G.games_table(split_records(todo)), keys=["archive", *schema.KEYS])
+        out = stats.join(catalog.select("archive", "month_start"), on="archive", how="left").select(*ARCHIVE_STATS_COLUMNS)
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("archive").parquet(f"{folder}/stats")
+        spark.createDataFrame(changed, SOURCES_DDL).coalesce(1).write.mode("append").parquet(f"{folder}/sources")
     return read_archive_stats(spark, folder)
 
 
