@@ -1,15 +1,18 @@
 """Find training documents that hold test items, edited copies included.
 
-The rarest word trigrams of each test item over all documents are its seeds.
-Where a document holds a seed, the item is aligned with the words around it
-(Smith-Waterman), so inserted, missing and replaced words lower the score but
-do not hide the copy. Test items are taken in blocks of bounded size; each block
-is held against all documents.
+An edit lowers the alignment score of a copy and breaks at most two pairs of
+neighbouring words, so every copy that scores enough still holds a known number
+of the item's word pairs, close to one diagonal. Where a document holds that many,
+the item is aligned with the words around them (Smith-Waterman). Of each item, the
+pairs that most items share are left out, and the number is lowered by as many.
+Test items are taken in blocks of bounded size; each block is held against all
+documents.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
+from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -19,12 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gambit.llm.bpe import in_runs
 from gambit.llm.licences import words_of
 
-WIDTH = 3
-#: Share of an item's trigrams that are seeds, the rarest first.
-SEEDS = 0.5
+#: Items with fewer words are not looked for.
+LEAST_WORDS = 3
 #: Alignment score of a leak; an exact copy of the item has 1.
 LEAK = 0.6
 #: Characters of test items that are held at once.
@@ -32,14 +33,74 @@ BLOCK_CHARS = 20_000_000
 LEAKS = StructType().add("doc_id", "long").add("item_id", "long").add("score", "double").add("first_word", "long").add("last_word", "long")
 
 
-def trigram_places(words: list[bytes], known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and places of the trigrams made of known words only."""
-    ids = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
-    if len(ids) < WIDTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    at = np.flatnonzero((ids[:-2] >= 0) & (ids[1:-1] >= 0) & (ids[2:] >= 0))
-    size = len(known)
-    return (ids[at] * size + ids[at + 1]) * size + ids[at + 2], at
+class ItemIndex:
+    """Word pairs of test items, and how many of them a copy scoring ``least`` must hold.
+
+    A copy loses at most ``(1 - least) * n`` of the score of ``n`` words. An inserted
+    word costs 0.5 and breaks one pair; a missing or replaced one costs 1.5 and breaks
+    two. Items so short that no pair need be left are known by their single words.
+    """
+
+    def __init__(self, items: list[tuple[int, list[bytes]]], least: float):
+        self.items, self.least = items, least
+        self.known = {w: i for i, w in enumerate(sorted({w for _, words in items for w in words}))}
+        grams, needed = [], []
+        for _, words in items:
+            left = len(words) - 1 - self.inserted(len(words))
+            pairs, singles = self.gram_places(words)
+            grams.append(pairs if left > 0 else singles)
+            needed.append(left if left > 0 else max(1, math.ceil(least * len(words) - 1e-9)))
+        shared = Counter(key for keys, _ in grams for key in set(keys.tolist()))
+        found = []
+        for number, (keys, at) in enumerate(grams):
+            left_out = needed[number] // 3
+            needed[number] -= left_out
+            rarest = sorted(zip(keys.tolist(), at.tolist()), key=lambda k: (shared[k[0]], k[1]))
+            found += [(key, number, place) for key, place in rarest[: len(rarest) - left_out]]
+        postings = np.array(sorted(found), np.int64).reshape(-1, 3)
+        self.keys, self.first, self.count = np.unique(postings[:, 0], return_index=True, return_counts=True)
+        self.number, self.offset = postings[:, 1].copy(), postings[:, 2].copy()
+        self.needed = np.array(needed, np.int64)
+        self.drift = np.array([self.inserted(len(words)) + 1 for _, words in items], np.int64)
+        self.longest = max((len(words) for _, words in items), default=0) + 1
+        self.has_singles = bool((self.keys % (len(self.known) + 1) == len(self.known)).any())
+
+    def inserted(self, n_words: int) -> int:
+        """Most words that can be inserted into a copy of ``n_words``."""
+        return math.floor(2 * (1 - self.least) * n_words + 1e-9)
+
+    def gram_places(self, words: list[bytes]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """Keys and places of the pairs of known words, and those of the single ones."""
+        size = len(self.known)
+        ids = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        at, both = np.flatnonzero(ids >= 0), np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
+        return (ids[both] * (size + 1) + ids[both + 1], both), (ids[at] * (size + 1) + size, at)
+
+    def windows(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
+        """``(number, begin, end)``: item and range of ``words`` for every place that may hold a copy."""
+        (keys, at), singles = self.gram_places(words)
+        if self.has_singles:
+            keys, at = np.concatenate([keys, singles[0]]), np.concatenate([at, singles[1]])
+        if not len(keys) or not len(self.keys):
+            return
+        entry = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        hit = self.keys[entry] == keys
+        entry, at = entry[hit], at[hit]
+        count = self.count[entry]
+        row = np.repeat(self.first[entry] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        number, offset = self.number[row], self.offset[row]
+        enough = np.bincount(number, minlength=len(self.items))[number] >= self.needed[number]
+        number, offset, at = number[enough], offset[enough], np.repeat(at, count)[enough]
+        if not len(number):
+            return
+        # All words of a copy lie on diagonals that differ by less than the drift, so in two neighbouring bands.
+        band = (at - offset) // self.drift[number] + self.longest
+        bands = len(words) + self.longest + 2
+        places = np.concatenate([number * bands + band, number * bands + band - 1]) * self.longest + np.tile(offset, 2)
+        found, n = np.unique(np.unique(places) // self.longest, return_counts=True)
+        for place in found[n >= self.needed[found // bands]].tolist():
+            number, begin = place // bands, (place % bands - self.longest) * int(self.drift[place // bands])
+            yield number, max(begin, 0), begin + 2 * int(self.drift[number]) + len(self.items[number][1])
 
 
 def align(item: list[bytes], text: list[bytes]) -> tuple[float, int, int]:
@@ -73,7 +134,7 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, list[bytes]]]]:
     rows, size = [], 0
     for row in items.select("item_id", "text").where("text is not null").distinct().toLocalIterator():
         words = words_of(row["text"])
-        if len(words) >= WIDTH:
+        if len(words) >= LEAST_WORDS:
             rows.append((row["item_id"], words))
             size += len(row["text"])
         if size >= BLOCK_CHARS:
@@ -95,54 +156,24 @@ def find_leaks(documents: DataFrame, items: DataFrame, least: float = LEAK) -> D
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
     out = spark.createDataFrame([], LEAKS)
     for block in _blocks(items):
-        known = {w: i for i, w in enumerate(sorted({w for _, words in block for w in words}))}
-        grams = np.unique(np.concatenate([trigram_places(words, known)[0] for _, words in block]))
-        shared = spark.sparkContext.broadcast((known, grams))
+        shared = spark.sparkContext.broadcast(ItemIndex(block, least))
 
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            known, grams = shared.value
-            for batch in batches:
-                found = np.zeros(len(grams), np.int64)
-                for run in in_runs(batch["text"], 4_000_000):
-                    for text in run.to_pylist():
-                        keys = np.unique(trigram_places(words_of(text), known)[0])
-                        at = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
-                        found[at[grams[at] == keys]] += 1
-                seen = np.flatnonzero(found)
-                yield pa.RecordBatch.from_arrays([pa.array(grams[seen]), pa.array(found[seen])], names=["gram", "n"])
-
-        counted = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n")).collect()
-        frequency = dict(map(tuple, counted))  # as many as the block has trigrams
-        seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for number, (_, words) in enumerate(block):
-            keys, at = trigram_places(words, known)
-            rarest = sorted(zip(keys.tolist(), at.tolist()), key=lambda k: (frequency.get(k[0], 0), k[1]))
-            for key, place in rarest[: max(1, round(SEEDS * len(rarest)))]:
-                seeds[key].append((number, place))
-        lookup = spark.sparkContext.broadcast((block, known, np.array(sorted(seeds)), dict(seeds)))
-
-        def search(batches: Iterator[pa.RecordBatch], lookup=lookup) -> Iterator[pa.RecordBatch]:
-            block, known, keys_of_seeds, seeds = lookup.value
+        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            index = shared.value
             for batch in batches:
                 rows = []
                 for doc_id, text in zip(batch["doc_id"], batch["text"]):
                     words = words_of(text.as_py())
-                    keys, at = trigram_places(words, known)
-                    hit = keys_of_seeds[np.minimum(np.searchsorted(keys_of_seeds, keys), len(keys_of_seeds) - 1)] == keys
-                    windows: dict[int, set[int]] = defaultdict(set)
-                    for key, place in zip(keys[hit].tolist(), at[hit].tolist()):
-                        for number, offset in seeds[key]:
-                            windows[number].add((place - offset) // max(8, len(block[number][1]) // 2))
-                    for number, starts in windows.items():
-                        item_id, item = block[number]
-                        step = max(8, len(item) // 2)
-                        best = (0.0, 0, 0)
-                        for start in starts:
-                            begin = max(0, (start - 1) * step)
-                            score, a, b = align(item, words[begin : (start + 2) * step + len(item) + step])
-                            best = max(best, (score, begin + a, begin + b - 1))
-                        if best[0] >= least:
-                            rows.append((doc_id.as_py(), item_id, *best))
+                    best: dict[int, tuple[float, int, int]] = {}
+                    for number, begin, end in index.windows(words):
+                        item, near = index.items[number][1], words[begin:end]
+                        present = set(near)
+                        if sum(w in present for w in item) < least * len(item) - 1e-9:
+                            continue
+                        score, a, b = align(item, near)
+                        if score >= least:
+                            best[number] = max(best.get(number, (0.0, 0, 0)), (score, begin + a, begin + b - 1))
+                    rows += [(doc_id.as_py(), index.items[number][0], *found) for number, found in best.items()]
                 columns = list(zip(*rows)) or [[]] * 5
                 types = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=LEAKS.names)

@@ -143,6 +143,23 @@ def test_leaks_are_found_in_edited_copies(spark, documents):
     assert 45 <= found[0].first_word <= 55
 
 
+@pytest.mark.parametrize("n_words", [3, 5, 12, 40])
+def test_every_copy_that_scores_enough_is_found(spark, n_words):
+    """Words replaced or inserted all over the made-up item, so that few or no runs of three are left."""
+    rng = random.Random(n_words)
+    item, filler = made_up_text(rng, n_words).split(), made_up_text(rng, 60).split()
+    copies = [
+        [w if i % 5 else "replaced" for i, w in enumerate(item, 1)],
+        [x for i, w in enumerate(item, 1) for x in ([w] if i % 2 else [w, "inserted"])],
+        [x for i, w in enumerate(item, 1) for x in ([w] if i % 5 == 0 else [w, "inserted"])],
+    ]
+    texts = [(i, " ".join(filler[:33] + copy + filler[33:])) for i, copy in enumerate(copies)]
+    due = {i for i, text in texts if decontamination.align(licences.words_of(" ".join(item)), licences.words_of(text))[0] >= decontamination.LEAK}
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), items).collect()
+    assert {0, 1} <= due and {r.doc_id for r in found} == due
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     words = {"aa": ["kala", "mano", "tiro"], "bb": ["brugt", "schef", "pfand"]}  # two made-up languages
