@@ -27,6 +27,8 @@ FLOORS = {"f_symbols": 0.03, "f_word_length": 0.08, "f_capitals": 0.04, "f_repea
 LIMIT = 36.0
 #: Groups with fewer documents use the estimate of their language, or of all documents.
 LEAST_GROUP = 100
+#: Languages with fewer documents are held against the centre of all documents, not their own.
+LEAST_CENTRE = 20
 #: The steps converge quickly; they stop once no group's determinant falls by 1%.
 MOST_STEPS = 8
 #: Of the normal distribution in four dimensions: variance of the inner half against that of all.
@@ -109,7 +111,7 @@ def _concentrated(rows: DataFrame, by: list[str]) -> DataFrame:
     """The minimum-covariance-determinant estimate of each group."""
     spark = rows.sparkSession
     # There are few languages; sources may be many, so Spark chooses the join.
-    small = F.broadcast if by == ["lang"] else lambda models: models
+    small = (lambda models: models) if "source" in by else F.broadcast
     medians = rows.groupBy(*by).agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in FEATURES])
     start = F.struct(
         *[F.col(f"m_{a}") for a in FEATURES],
@@ -127,6 +129,24 @@ def _concentrated(rows: DataFrame, by: list[str]) -> DataFrame:
     return models
 
 
+def _of_all_documents(good: DataFrame) -> DataFrame:
+    """``(lang, model)`` for every language: the spread of all documents around the language's centre.
+
+    A centre is known from few documents, a covariance is not. So the covariance is
+    that of all documents, each taken relative to the centre of its language.
+    """
+    spark = good.sparkSession
+    middle = F.struct(*[F.percentile_approx(a, 0.5, 1000).alias(a) for a in FEATURES])
+    centres = good.groupBy("lang").agg(F.count("*").alias("n"), middle.alias("own")).join(F.broadcast(good.agg(middle.alias("common"))))  # one row
+    centres = centres.select("lang", F.when(F.col("n") >= LEAST_CENTRE, F.col("own")).otherwise(F.col("common")).alias("centre"))
+    centres = written(centres, run_dir(spark, "quality-centres"))
+    moved = good.join(F.broadcast(centres), "lang").select(F.lit("").alias("every"), *[(F.col(a) - F.col(f"centre.{a}")).alias(a) for a in FEATURES])
+    model = _concentrated(moved, ["every"])
+    means = [(F.col(f"model.m_{a}") + F.col(f"centre.{a}")).alias(f"m_{a}") for a in FEATURES]
+    factor = [F.col(f"model.l_{a}_{b}") for i, a in enumerate(FEATURES) for b in list(FEATURES)[: i + 1]]
+    return centres.join(F.broadcast(model)).select("lang", F.struct(*means, *factor).alias("model"))
+
+
 def judge_quality(documents: DataFrame) -> DataFrame:
     """Statistics, ``base_failed``, ``distance`` and ``kept`` for every document row.
 
@@ -151,7 +171,9 @@ def judge_quality(documents: DataFrame) -> DataFrame:
         models = _concentrated(good.join(F.broadcast(sizes) if name == "language" else sizes, by, "left_semi"), by)
         models = models.select(*by, F.col("model").alias(f"by_{name}"))
         out = out.join(F.broadcast(models) if name == "language" else models, by, "left")
-    far = F.coalesce(*[F.when(F.col(f"by_{n}").isNotNull(), distance(f"by_{n}")) for n in ("group", "language")], F.lit(0.0))
+    out = out.join(F.broadcast(_of_all_documents(good).withColumnRenamed("model", "by_all")), "lang", "left")
+    # Only a language without any document in the estimates has no distance; all its documents have failed.
+    far = F.coalesce(*[F.when(F.col(f"by_{n}").isNotNull(), distance(f"by_{n}")) for n in ("group", "language", "all")], F.lit(0.0))
     return out.withColumn("distance", far).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("distance") <= LIMIT)).alias("kept"), "distance",

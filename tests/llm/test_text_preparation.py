@@ -132,6 +132,16 @@ def test_repeated_windows_and_outliers(spark, documents):
     assert row.n_repeat_words == 16 and not row.base_failed
 
 
+def test_outliers_of_rare_languages_are_rejected(spark):
+    """Made-up texts; in each language, also one of a single document, one text is full of symbols."""
+    rng = random.Random(5)
+    rows = [(i, made_up_text(rng, 80), ("aa", "bb")[i % 3 == 0], "a") for i in range(90)]
+    rows += [(100 + i, made_up_text(rng, 80).replace("a", "#$"), lang, "a") for i, lang in enumerate(["aa", "bb", "cc"])]
+    rows += [(200, made_up_text(rng, 80), "dd", "a")]
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in judged if not r.kept} == {100, 101, 102}
+
+
 def test_leaks_are_found_in_edited_copies(spark, documents):
     rng = random.Random(9)
     item = made_up_text(rng, 40).split()
