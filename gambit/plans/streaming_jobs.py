@@ -1,6 +1,6 @@
 """Streaming jobs: follow a table's files, keep their progress, and read what has been written.
 
-The stream reads the table in its own folder. Its checkpoint remembers which
+The stream reads the table in place, be it one file or a folder of part files. Its checkpoint remembers which
 files are done, so a rerun only takes what is new.
 """
 
@@ -12,10 +12,15 @@ from gambit.plans.workspace import state_dir
 from gambit.streaming import feed, pages
 
 
+def _stored(folder: str, name: str) -> str:
+    """Pattern that only table ``name`` fits; file streams take a single file only by a pattern."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def _feed_run(spark: SparkSession, folder: str) -> str:
     """Run the feed stream (resuming from its checkpoint) and return its output folder."""
     base = state_dir(spark, "feed", folder)
-    feed.run_feed(spark, folder, f"{base}/out", f"{base}/checkpoint", files="game_feed.parquet")
+    feed.run_feed(spark, _stored(folder, "game_feed"), f"{base}/out", f"{base}/checkpoint")
     return f"{base}/out"
 
 
@@ -42,12 +47,13 @@ def feed_game_sink(spark: SparkSession, folder: str) -> DataFrame:
 def feed_watermarked_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly feed counts finalised after a two-hour lateness allowance."""
     base = state_dir(spark, "feed_windows", folder)
-    feed.run_hourly_windows(spark, folder, f"{base}/out", f"{base}/checkpoint", files="game_feed.parquet")
+    # Part files hold deliveries in no order. Read one by one, the watermark of the first would drop games of the next.
+    feed.run_hourly_windows(spark, _stored(folder, "game_feed"), f"{base}/out", f"{base}/checkpoint", max_files_per_trigger=2**31 - 1)
     return spark.read.parquet(f"{base}/out")
 
 
 def pages_stream_opening_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Opening statistics of archive pages processed as a stream."""
     base = state_dir(spark, "pages_stream", folder)
-    pages.run_pages(spark, folder, f"{base}/out", f"{base}/checkpoint", files="pgn_pages.parquet")
+    pages.run_pages(spark, _stored(folder, "pgn_pages"), f"{base}/out", f"{base}/checkpoint")
     return pages.pages_stats(spark, f"{base}/out")

@@ -66,12 +66,11 @@ GAME_SINK_COLUMNS = [
 ]
 
 
-def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int = 1, files: str = "*") -> DataFrame:
-    """Stream of feed deliveries from the Parquet files in ``path`` whose names fit ``files``."""
+def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream of feed deliveries from the Parquet files in ``path``, a folder or a pattern."""
     return (
         spark.readStream.schema(FEED_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", files)
         .parquet(path)
     )
 
@@ -113,9 +112,9 @@ def write_feed_batch(out: str):
     return write
 
 
-def run_feed(spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int = 1, files: str = "*") -> None:
+def run_feed(spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
     """Consume every feed file available now, then stop (resumes from ``checkpoint``)."""
-    feed = read_feed(spark, source, max_files_per_trigger, files)
+    feed = read_feed(spark, source, max_files_per_trigger)
     query = (
         classify_deliveries(feed)
         .writeStream.foreachBatch(write_feed_batch(out))
@@ -207,9 +206,9 @@ def hourly_windows(classified: DataFrame, lateness: str = "2 hours") -> DataFram
     )
 
 
-def run_hourly_windows(spark: SparkSession, source: str, out: str, checkpoint: str, lateness: str = "2 hours", files: str = "*") -> None:
+def run_hourly_windows(spark: SparkSession, source: str, out: str, checkpoint: str, lateness: str = "2 hours", max_files_per_trigger: int = 1) -> None:
     """Append finalised hourly windows to Parquet files at ``out`` (file sink, exactly once)."""
-    feed = read_feed(spark, source, files=files)
+    feed = read_feed(spark, source, max_files_per_trigger)
     query = (
         hourly_windows(classify_deliveries(feed), lateness)
         .writeStream.format("parquet")

@@ -22,10 +22,10 @@ from gambit.sources.archive import split_records
 PAGES_SCHEMA = "page_id bigint, archive string, received_at timestamp, text string"
 
 
-def read_pages(spark: SparkSession, path: str, max_files_per_trigger: int = 1, files: str = "*") -> DataFrame:
-    """Stream of archive pages from the Parquet files in ``path`` whose names fit ``files``."""
+def read_pages(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream of archive pages from the Parquet files in ``path``, a folder or a pattern."""
     stream = spark.readStream.schema(PAGES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    return stream.option("pathGlobFilter", files).parquet(path)
+    return stream.parquet(path)
 
 
 def write_pages_batch(out: str):
@@ -44,10 +44,10 @@ def write_pages_batch(out: str):
     return write
 
 
-def run_pages(spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int = 1, files: str = "*") -> None:
+def run_pages(spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
     """Process every page file available now, then stop (resumes from ``checkpoint``)."""
     query = (
-        read_pages(spark, source, max_files_per_trigger, files)
+        read_pages(spark, source, max_files_per_trigger)
         .writeStream.foreachBatch(write_pages_batch(out))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

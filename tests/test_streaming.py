@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gambit import schema
 from gambit.operators import games as G
 from gambit.operators import stats as S
-from gambit.plans import feed_jobs
+from gambit.plans import feed_jobs, streaming_jobs
 from gambit.plans.workspace import table
 from gambit.sources.archive import split_records
 from gambit.streaming import feed, pages
@@ -121,3 +121,11 @@ def test_watermarked_windows_finalise_hours(spark, sf001, scratch_dir):
     assert windows.select("hour_start").distinct().count() == windows.count()
     total = table(spark, sf001, "game_feed").select("game_ref").distinct().count()
     assert windows.agg(F.sum("games")).first()[0] <= total
+
+
+def test_streamed_tables_may_be_files_or_folders(spark, sf0001, scratch_dir):
+    for name in ("game_feed", "pgn_pages"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (streaming_jobs.feed_game_sink, streaming_jobs.feed_watermarked_windows, streaming_jobs.pages_stream_opening_stats):
+        of_file, of_folder = (job(spark, folder).count() for folder in (sf0001, scratch_dir))
+        assert of_file == of_folder > 0
