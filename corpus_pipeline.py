@@ -18,15 +18,26 @@ from gambit.plans.workspace import run_dir, table, written
 LEAST_LANGUAGE_SCORE = 0.3
 
 
-def _only(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is kept; rows without an id stay."""
-    rejected = judged.where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a unique ``row_id``; a ``doc_id`` may be missing, repeated or shared."""
+    return written(docs.withColumn("row_id", F.monotonically_increasing_id()), run_dir(spark, "corpus-rows"))
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The rows with their ``row_id`` as ``doc_id``, so that each is judged by itself."""
+    return rows.drop("doc_id").withColumnRenamed("row_id", "doc_id")
+
+
+def _only(rows: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows that are kept, without their ``row_id``."""
+    rejected = judged.where("not kept").select(F.col("doc_id").alias("row_id")).distinct()
+    return rows.join(rejected, "row_id", "left_anti").drop("row_id")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules or are outliers of their group."""
-    return _only(docs, quality.judge_quality(docs))
+    rows = _keyed(spark, docs)
+    return _only(rows, quality.judge_quality(_by_row(rows)))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,13 +50,15 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return _only(docs, near_duplicates.near_duplicates(docs))
+    rows = _keyed(spark, docs)
+    return _only(rows, near_duplicates.near_duplicates(_by_row(rows)))
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item, edited copies included."""
-    leaks = decontamination.find_leaks(docs, table(spark, folder, "benchmark"))
-    return _only(docs, leaks.select("doc_id", F.lit(False).alias("kept")))
+    rows = _keyed(spark, docs)
+    leaks = decontamination.find_leaks(_by_row(rows), table(spark, folder, "benchmark"))
+    return _only(rows, leaks.select("doc_id", F.lit(False).alias("kept")))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
