@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gambit.llm import bpe, decontamination, host_reputation, language_id, licences, near_duplicates, perspectives, quality, sharding, token_files
+from gambit.llm import bpe, decontamination, host_reputation, language_id, licences, manifest, near_duplicates, perspectives, quality, sharding, token_files
 from gambit.plans.workspace import run_dir, table
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -92,3 +92,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and labels of every document."""
     return licences.scan_licences(table(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest of all documents, checked against a copy in which half of them have lost their line ends."""
+    documents = table(spark, folder, "documents")
+    named = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    joined = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    digests = documents.select(
+        "source", "doc_id", manifest.row_digest(*named, F.col("text")).alias("leaf"), manifest.row_digest(*named, joined).alias("presented")
+    )
+    path = run_dir(spark, "manifest")
+    manifest.write_manifest(digests, path)
+    checked = manifest.check_rows(spark, path, f"{path}/checked")
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"), "folded_root", "verified")
