@@ -6,7 +6,7 @@ left, the subroot. The subroots, ordered by source, form the last tree in the
 same way; its top is the root of the dataset.
 
 ``write_manifest`` stores nodes as rows linked to their parents. A link spans up
-to five levels and holds the siblings met on the way, so a tree over billions
+to six levels and holds the siblings met on the way, so a tree over billions
 of rows is a few links high. ``check_rows`` is a recursive query over these
 rows: from every leaf it ascends link by link, appends the siblings to the proof
 and folds the digest of the row as it is found now. A row is intact if it ends
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from gambit.plans.workspace import written
 
-FAN_OUT, LINK_LEVELS = 3, 5
+FAN_OUT, LINK_LEVELS = 3, 6
 PAGE = FAN_OUT**LINK_LEVELS
 POWERS = [FAN_OUT**k for k in range(40)]
 
@@ -120,11 +120,13 @@ def _linked(nodes: DataFrame, link: int, path: str) -> DataFrame:
 
     def linked(member: Column) -> Column:
         steps = F.slice(F.array(*[siblings(member, k) for k in range(LINK_LEVELS)]), 1, F.col("height"))
-        return F.struct(*[member[c].alias(c) for c in own], steps.alias("steps"))
+        above = F.when(member["place"] == 0, F.col(f"level_{LINK_LEVELS}")[0])
+        return F.struct(*[member[c].alias(c) for c in own], steps.alias("steps"), above.alias("above"))
 
-    top = F.col(f"level_{LINK_LEVELS}")[0]
-    pages = written(pages.select("tree_no", "page", F.col("levels") - F.col("height"), "parent", top, F.transform("members", linked)).toDF("tree_no", "position", "levels", "parent", "digest", "members"), path)
-    return pages.select("tree_no", "position", "levels", "digest", F.col("parent").alias("node"), F.lit(None).cast("string").alias("subroot"))
+    rest = (F.col("levels") - F.col("height")).alias("levels")
+    rows = written(pages.select("tree_no", F.col("page").alias("position"), rest, "parent", F.inline(F.transform("members", linked))), path)
+    parents = rows.where("above IS NOT NULL")  # stored with the first node below each
+    return parents.select("tree_no", "position", "levels", F.col("above").alias("digest"), F.col("parent").alias("node"), F.lit(None).cast("string").alias("subroot"))
 
 
 def _grown(nodes: DataFrame, link: int, path: str) -> tuple[DataFrame, int]:
@@ -161,7 +163,7 @@ def check_rows(spark: SparkSession, path: str, out: str) -> DataFrame:
     root = spark.read.schema("digest string, node string").parquet(f"{path}/root").first()
     if root is None:
         return spark.createDataFrame([], CHECKED)
-    leaves, nodes = (spark.read.parquet(f"{path}/{part}").select("parent", F.inline("members")) for part in ("link=0", "nodes"))
+    leaves, nodes = (spark.read.parquet(f"{path}/{part}") for part in ("link=0", "nodes"))
     limit = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(limit)
     spark.conf.set(limit, "-1")  # the climb has a row for each leaf and link
