@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gambit.llm import bpe, decontamination, host_reputation, language_id, licences, manifest, near_duplicates, perspectives, quality, sharding, token_files
+from gambit.llm import bpe, decontamination, hard_negatives, host_reputation, language_id, licences, manifest, near_duplicates, nearest_neighbours, perspectives, quality, sharding, token_files
 from gambit.plans.workspace import run_dir, table
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -106,3 +106,17 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     manifest.write_manifest(digests, path)
     checked = manifest.check_rows(spark, path, f"{path}/checked")
     return checked.select("doc_id", "leaf", "subroot", "root", F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all embeddings."""
+    rows = table(spark, folder, "embeddings")
+    index = nearest_neighbours.build_index(rows, "vec_id", "embedding", 5, run_dir(spark, "vector-graphs"))
+    return nearest_neighbours.nearest(index, rows.where("vec_id % 50 = 0"), "vec_id", "embedding", 5)
+
+
+def embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; a seventh of the labels is shifted, so that wrong labels occur."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.mine_negatives(rows, "id % 100 = 0", run_dir(spark, "hard-negatives"))
