@@ -3,9 +3,10 @@
 The vocabulary file is a ``tokenizers`` JSON whose words end in a marker
 (``</w>``) and whose split pattern never crosses white space. Encoding a text
 is therefore encoding its white-space separated chunks, and each different chunk
-of a batch is encoded once:
+of a batch is looked at once:
 
-* the words of these chunks lie in one flat array of byte symbols;
+* chunks that a worker has encoded before come from a table of bounded size;
+* the words of the others lie in one flat array of byte symbols;
 * every round looks up the ranks of adjacent pairs by binary search over the
   sorted pair keys, takes the lowest rank of each word, and merges it;
 * words without a known pair left leave the array; the ids of every text are
@@ -32,7 +33,9 @@ from pyspark.sql import functions as F
 
 NO_RANK = np.int32(2**31 - 1)
 #: Size in bytes of the texts that are encoded together; bounds the flat arrays.
-BATCH_CHARS = 16_000_000
+BATCH_CHARS = 4_000_000
+#: Ids of encoded chunks that a worker remembers before it starts anew.
+KNOWN_IDS = 4_000_000
 
 _SPACE = regex.compile(r"[\t-\r \x85\p{Z}]+")
 
@@ -78,6 +81,7 @@ class WordBpe:
         made = np.full(self.size, -1)
         np.maximum.at(made, self.product, np.arange(len(pairs)))
         self.ordered = bool((np.maximum(made[left], made[right]) < np.arange(len(pairs))).all())
+        self._forget()
         self.tokens = [""] * self.size
         for token, i in [*vocab.items(), *self.special.items()]:
             self.tokens[i] = token
@@ -159,8 +163,23 @@ class WordBpe:
         sizes = np.array([len(c) for c in pieces])
         return ids, np.add.reduceat(counts + (special >= 0), np.cumsum(sizes) - sizes)
 
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.known_ids, self.known_counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def _places(self, chunks: list[str]) -> np.ndarray:
+        """Where the chunks stand among the known ones; new ones are encoded first."""
+        if len(self.known_ids) > KNOWN_IDS:
+            self._forget()
+        new = [c for c in chunks if c not in self.known]
+        if new:
+            ids, counts = self.encode_chunks(new)
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.known_ids, self.known_counts = np.concatenate([self.known_ids, ids]), np.concatenate([self.known_counts, counts])
+        return np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Token ids of each text; every different chunk of the texts is encoded once."""
+        """Token ids of each text; chunks met before are not encoded again."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         if pc.any(pc.match_substring_regex(texts, "[\x1c-\x1f]")).as_py():  # no white space to the library
             split = pa.array([_SPACE.split(t) for t in texts.to_pylist()], pa.large_list(pa.large_string()))
@@ -169,8 +188,9 @@ class WordBpe:
         chunks = split.flatten().dictionary_encode()
         if not len(chunks):
             return pa.array([[]] * len(texts), pa.list_(pa.int32()))
-        ids, counts = self.encode_chunks(chunks.dictionary.to_pylist())
-        starts, of = np.cumsum(counts) - counts, chunks.indices.to_numpy()
+        of = self._places(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())[chunks.indices.to_numpy()]
+        ids, counts = self.known_ids, self.known_counts
+        starts = np.cumsum(counts) - counts
         sizes = counts[of]
         ends = np.cumsum(sizes)
         flat = ids[np.repeat(starts[of] - (ends - sizes), sizes) + np.arange(ends[-1])]
