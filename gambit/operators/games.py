@@ -234,7 +234,7 @@ def game_rows(records: DataFrame) -> DataFrame:
 
 
 def materialize(records: DataFrame, path: str) -> StructType:
-    """Write classified records as one columnar table, partitioned by status.
+    """Write classified records as one columnar table, partitioned by status and archive.
 
     ``status=game`` holds the well-formed games with every derived column;
     ``status=malformed`` the quarantine with reason and record text. Both
@@ -277,7 +277,7 @@ def materialize(records: DataFrame, path: str) -> StructType:
         F.when(~is_game, F.col("record")).alias("record"),
         F.when(is_game, F.lit("game")).otherwise(F.lit("malformed")).alias("status"),
     )
-    out.write.mode("overwrite").partitionBy("status").parquet(path)
+    out.write.mode("overwrite").partitionBy("status", "archive").parquet(path)
     return out.schema
 
 

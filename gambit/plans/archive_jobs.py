@@ -8,6 +8,9 @@ written data read back.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,7 +20,7 @@ from gambit.operators import games as G
 from gambit.operators import reports as R
 from gambit.operators import stats as S
 from gambit.operators.ranking import rank_by
-from gambit.plans.workspace import run_dir, table, written
+from gambit.plans.workspace import read_or_empty, run_dir, state_dir, table, written
 from gambit.sinks import files
 from gambit.sources import stat_files
 from gambit.sources.archive import split_records, with_delimiter
@@ -74,27 +77,33 @@ def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine(spark, folder)
 
 
-_CATALOGUED: dict[tuple, tuple[str, StructType]] = {}
+def stored_once(spark: SparkSession, folder: str, name: str, build: Callable[[DataFrame, str], StructType]) -> DataFrame:
+    """Table ``name`` derived from the archive pages, written once for each state of their files.
+
+    The table lies in a folder named after the paths, sizes and times of change of
+    the files, so later sessions find it and a changed archive gets a new one.
+    ``build`` gets the pages and the path, and returns the columns. A run writes to a folder of its own and
+    then records it, so a failed run leaves nothing that others would read.
+    """
+    pages = table(spark, folder, "pgn_pages")
+    files_now = pages.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    count, checksum = files_now.agg(F.count("*"), F.sum(F.xxhash64(*files_now.columns).cast("decimal(38,0)"))).first()
+    finished = f"{state_dir(spark, name, folder)}/{count}-{checksum}"
+    done = read_or_empty(spark, finished, "path string, columns string").first()
+    if done is None:
+        path = run_dir(spark, name)
+        done = path, build(pages, path).json()
+        spark.createDataFrame([done], "path string, columns string").coalesce(1).write.mode("overwrite").parquet(finished)
+    path, columns = done
+    return spark.read.schema(StructType.fromJson(json.loads(columns))).parquet(path)
 
 
 def catalogued(spark: SparkSession, folder: str) -> DataFrame:
-    """Every archive record with all derived columns, from a table written once per input.
+    """Every archive record with all derived columns, read from the games table (``games.materialize``).
 
-    The first call for a state of the input files (their paths, sizes and
-    times of change) classifies the text and writes
-    the games table with its quarantine (``games.materialize``); later calls
-    in the session read that slim columnar table. Column ``status`` is
-    ``game`` or ``malformed``.
+    Column ``status`` is ``game`` or ``malformed``.
     """
-    pages = table(spark, folder, "pgn_pages")
-    files_now = pages.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    state = files_now.agg(F.count("*"), F.sum(F.xxhash64(*files_now.columns).cast("decimal(38,0)"))).first()
-    key = (spark.sparkContext.applicationId, folder, *state)
-    if key not in _CATALOGUED:
-        path = run_dir(spark, "games")
-        _CATALOGUED[key] = path, G.materialize(split_records(pages), path)
-    path, columns = _CATALOGUED[key]
-    return spark.read.schema(columns).parquet(path)
+    return stored_once(spark, folder, "games", lambda pages, path: G.materialize(split_records(pages), path))
 
 
 def games(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,20 +14,11 @@ from pyspark.sql import functions as F
 from gambit import schema
 from gambit.operators import games as G
 from gambit.operators import stats as S
-from gambit.plans.workspace import state_dir, table
+from gambit.plans.workspace import read_or_empty, state_dir, table
 from gambit.sources import stat_files as SF
 from gambit.sources.archive import split_records
 
 
-def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return spark.createDataFrame([], ddl)
-        raise
-
-
 # ------------------------------------------------------- per-archive statistics
 
 ARCHIVE_STATS_COLUMNS = ["archive", "month_start", *schema.STATS_COLUMNS]
@@ -46,7 +37,7 @@ def refresh_archive_stats(spark: SparkSession, pages: DataFrame, catalog: DataFr
     """
     page = F.xxhash64("page_id", "received_at").cast("decimal(38,0)")
     current = pages.where("archive is not null").groupBy("archive").agg(F.count("*").alias("pages"), F.sum(page).alias("checksum"))
-    known = _read_or_empty(spark, f"{folder}/sources", SOURCES_DDL)
+    known = read_or_empty(spark, f"{folder}/sources", SOURCES_DDL)
     seen = known.groupBy("archive").agg(F.max_by(F.struct("pages", "checksum"), "run").alias("seen"), F.max("run").alias("run"))
     state = current.join(seen, "archive", "left").select(
         (F.coalesce("run", F.lit(0)) + 1).alias("run"), "archive", "pages", "checksum", "seen"
@@ -64,7 +55,7 @@ def refresh_archive_stats(spark: SparkSession, pages: DataFrame, catalog: DataFr
 
 
 def read_archive_stats(spark: SparkSession, folder: str) -> DataFrame:
-    stats = _read_or_empty(spark, f"{folder}/stats", "month_start date, " + schema.STATS_DDL + ", archive string")
+    stats = read_or_empty(spark, f"{folder}/stats", "month_start date, " + schema.STATS_DDL + ", archive string")
     return stats.select(*ARCHIVE_STATS_COLUMNS)
 
 
@@ -81,12 +72,12 @@ def merge_new_files(spark: SparkSession, lines: DataFrame, folder: str) -> DataF
     merged table is small (one row per five-key group), so rewriting it per
     run costs far less than re-reading the files.
     """
-    commits = _read_or_empty(spark, f"{folder}/commits", "version long")
+    commits = read_or_empty(spark, f"{folder}/commits", "version long")
     last = commits.agg(F.coalesce(F.max("version"), F.lit(0)).alias("v")).first()["v"]
-    merged_files = _read_or_empty(spark, f"{folder}/files", "file_path string, v long").where(F.col("v") <= last)
+    merged_files = read_or_empty(spark, f"{folder}/files", "file_path string, v long").where(F.col("v") <= last)
     new_lines = lines.join(merged_files.select("file_path"), on="file_path", how="left_anti")
     new_sums = SF.parse_lines(new_lines).select(*schema.KEYS, *schema.MEASURES)
-    previous = _read_or_empty(spark, f"{folder}/versions", schema.STATS_DDL + ", v long").where(F.col("v") == last)
+    previous = read_or_empty(spark, f"{folder}/versions", schema.STATS_DDL + ", v long").where(F.col("v") == last)
     merged = S.consolidate(previous.select(*schema.KEYS, *schema.MEASURES), new_sums)
     version = last + 1
     merged.write.mode("overwrite").parquet(f"{folder}/versions/v={version}")
@@ -97,9 +88,9 @@ def merge_new_files(spark: SparkSession, lines: DataFrame, folder: str) -> DataF
 
 def read_merged(spark: SparkSession, folder: str) -> DataFrame:
     """The maintained consolidated statistics as of the last committed run."""
-    commits = _read_or_empty(spark, f"{folder}/commits", "version long")
+    commits = read_or_empty(spark, f"{folder}/commits", "version long")
     last = commits.agg(F.coalesce(F.max("version"), F.lit(0)).alias("v")).first()["v"]
-    versions = _read_or_empty(spark, f"{folder}/versions", schema.STATS_DDL + ", v long")
+    versions = read_or_empty(spark, f"{folder}/versions", schema.STATS_DDL + ", v long")
     return versions.where(F.col("v") == last).select(*schema.STATS_COLUMNS)
 
 

@@ -13,6 +13,7 @@ import hashlib
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -72,3 +73,13 @@ def written(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The Parquet table at ``path``, empty with the columns of ``ddl`` if nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return spark.createDataFrame([], ddl)
+        raise
