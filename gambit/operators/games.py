@@ -281,6 +281,18 @@ def materialize(records: DataFrame, path: str) -> StructType:
     return out.schema
 
 
+def one_per_game(records: DataFrame) -> DataFrame:
+    """Records with each ``game_id`` kept once, by the smallest (``page_id``, ``seq``); those without an id all stay.
+
+    Only ids that repeat are joined back, so records are not sorted, and as long as
+    few repeat they are not shuffled either.
+    """
+    place = F.col("page_id").cast("decimal(38,0)") * 2**31 + F.col("seq")
+    repeated = records.groupBy("game_id").agg(F.min(place).alias("first_place"), F.count("*").alias("n")).where("n > 1 AND game_id IS NOT NULL")
+    marked = records.join(repeated.drop("n"), "game_id", "left")
+    return marked.where(F.col("first_place").isNull() | (place == F.col("first_place"))).select(*records.columns)
+
+
 def read_materialized(spark, path: str, status: str) -> DataFrame:
     """One side of a materialized table: ``game`` or ``malformed``."""
     return spark.read.parquet(path).where(F.col("status") == status).drop("status")

@@ -361,19 +361,9 @@ def duplicate_games(spark: SparkSession, folder: str) -> DataFrame:
     return agg.where(F.col("occurrences") > 1).select("game_id", "occurrences", "pages", same.alias("identical"))
 
 
-def deduplicated_games(games: DataFrame) -> DataFrame:
-    """Games with each game_id kept once (smallest page_id, seq); games without id all kept."""
-    cols = [c for c in games.columns]
-    with_id = games.where(F.col("game_id").isNotNull())
-    first = with_id.groupBy("game_id").agg(
-        F.min_by(F.struct(*cols), F.struct("page_id", "seq")).alias("g")
-    ).select("g.*")
-    return first.unionByName(games.where(F.col("game_id").isNull()))
-
-
 def deduplicated_opening_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics with every game counted once; the deduplicated games are written."""
-    dedup = deduplicated_games(_games(spark, folder))
+    dedup = G.one_per_game(_games(spark, folder))
     path = run_dir(spark, "deduplicated_games")
     dedup.write.mode("overwrite").parquet(path)
     return S.opening_stats(spark.read.parquet(path))
