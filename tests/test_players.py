@@ -18,7 +18,7 @@ def busy_days(count: int):
     """A player who hardly pauses for days, and a few others."""
     rng, at = random.Random(4), datetime(2017, 1, 30, 20)
     for i in range(count):
-        at += timedelta(minutes=rng.choice([0, 5, 60, 60, 61] if i % 40 == 0 else [0, 1, 5, 30, 60]))
+        at += timedelta(minutes=rng.choice([0, 5, 60, 60, 61] if i % 150 == 0 else [0, 1, 5, 30]))
         player = "bot" if i % 10 else f"p{i % 70}"
         rating = None if i % 17 == 0 else 1500.0 + rng.randrange(200)
         yield (player, "x", rating, 1600.0, rng.choice([1.0, 0.5, 0.0, None]), "Blitz", at.strftime("%Y-%m"), at, i // 3, i % 3)
