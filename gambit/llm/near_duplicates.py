@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from gambit.llm.bpe import in_runs
-from gambit.llm.components import connected
+from gambit.operators.components import connected
 from gambit.llm.shingles import mixed, shingle_sets
 from gambit.plans.workspace import run_dir, written
 
@@ -180,20 +180,32 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     shared = placed.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     members = written(placed.join(shared.select("band", "first"), "band"), run_dir(spark, "near-bands"))
 
-    near_first = members.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
     a, b = (classes.select(F.col("doc_id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
     flips = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, n) -> s + n)")
     sizes = 100 * F.least("n_a", "n_b") >= 75 * F.greatest("n_a", "n_b")
-    links = _confirmed(near_first.join(a, "a").join(b, "b").where(sizes & (flips <= MOST_FLIPS)).select("a", "b"), documents)
-    roots = connected(links)
 
-    rooted = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("root", "doc_id").alias("root"))
-    per_root = rooted.groupBy("band", "root").count()
+    def linked(pairs: DataFrame) -> DataFrame:
+        return _confirmed(pairs.join(a, "a").join(b, "b").where(sizes & (flips <= MOST_FLIPS)).select("a", "b"), documents)
+
+    def rooted(roots: DataFrame) -> DataFrame:
+        found = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        return found.select("band", "doc_id", "first", F.coalesce("root", "doc_id").alias("root"))
+
+    # One pair for each class joins most of a group; then the firsts of other bands are met only where still apart.
+    met = members.where("doc_id <> first").groupBy(F.col("doc_id").alias("a")).agg(F.min("first").alias("b"))
+    links = linked(met)
+    placed = written(rooted(connected(links)), run_dir(spark, "near-roots"))
+    firsts = placed.where("doc_id = first").select("band", F.col("root").alias("first_root"))
+    apart = placed.join(firsts, "band").where("root <> first_root").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    apart = written(apart.distinct().join(met, ["a", "b"], "left_anti"), run_dir(spark, "near-apart"))
+    links = links.union(linked(apart))
+
+    placed = rooted(connected(links)).drop("first")
+    per_root = placed.groupBy("band", "root").count()
     split = per_root.groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("n")).where("n > 1")
-    open_rows = written(rooted.join(split.select("band", "main"), "band"), run_dir(spark, "near-open"))
-    rest = _across_components(open_rows, classes).join(near_first, ["a", "b"], "left_anti")
-    more = _confirmed(rest, documents)
-    roots = connected(links.union(more))
+    open_rows = written(placed.join(split.select("band", "main"), "band"), run_dir(spark, "near-open"))
+    rest = _across_components(open_rows, classes).join(met.union(apart), ["a", "b"], "left_anti")
+    roots = connected(links.union(_confirmed(rest, documents)))
 
     by_set = sets.join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")
     by_set = by_set.select(*set_key, F.coalesce("root", "class_id").alias("component_id"))
