@@ -7,7 +7,7 @@ the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gambit.llm import bpe, decontamination, language_id, near_duplicates, quality
@@ -18,26 +18,26 @@ from gambit.plans.workspace import run_dir, table, written
 LEAST_LANGUAGE_SCORE = 0.3
 
 
-def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` stored with a unique ``row_id``; a ``doc_id`` may be missing, repeated or shared."""
-    return written(docs.withColumn("row_id", F.monotonically_increasing_id()), run_dir(spark, "corpus-rows"))
+def _only(docs: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
+    """The documents whose ``key`` is not among the ``rejected`` ones.
 
+    These are written first: Spark then knows their size, and moves no texts to
+    find them while they are few.
+    """
+    rejected = written(rejected.distinct().toDF("rejected"), run_dir(docs.sparkSession, "corpus-rejected"))
+    return docs.join(rejected, key == F.col("rejected"), "left_anti")
 
-def _by_row(rows: DataFrame) -> DataFrame:
-    """The rows with their ``row_id`` as ``doc_id``, so that each is judged by itself."""
-    return rows.drop("doc_id").withColumnRenamed("row_id", "doc_id")
 
-
-def _only(rows: DataFrame, judged: DataFrame) -> DataFrame:
-    """The rows that are kept, without their ``row_id``."""
-    rejected = judged.where("not kept").select(F.col("doc_id").alias("row_id")).distinct()
-    return rows.join(rejected, "row_id", "left_anti").drop("row_id")
+def _content(*columns: str) -> Column:
+    """A key for all rows that agree in ``columns``, for verdicts that depend on nothing else."""
+    return F.struct(F.xxhash64(*columns), F.hash(F.lit("key"), *columns))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules or are outliers of their group."""
-    rows = _keyed(spark, docs)
-    return _only(rows, quality.judge_quality(_by_row(rows)))
+    key = _content("text", "lang", "source")
+    judged = quality.judge_quality(docs.select(key.alias("doc_id"), "text", "lang", "source"))
+    return _only(docs, key, judged.where("not kept").select("doc_id"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,16 +49,21 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    rows = _keyed(spark, docs)
-    return _only(rows, near_duplicates.near_duplicates(_by_row(rows)))
+    """Keep the first document of each group of near duplicates.
+
+    A ``doc_id`` may be missing, repeated or shared, so rows are stored with a key
+    of their own.
+    """
+    rows = written(docs.withColumn("row_id", F.monotonically_increasing_id()), run_dir(spark, "corpus-rows"))
+    judged = near_duplicates.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    return _only(rows, F.col("row_id"), judged.where("not kept").select("doc_id")).drop("row_id")
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item, edited copies included."""
-    rows = _keyed(spark, docs)
-    leaks = decontamination.find_leaks(_by_row(rows), table(spark, folder, "benchmark"))
-    return _only(rows, leaks.select("doc_id", F.lit(False).alias("kept")))
+    key = F.xxhash64("text")
+    leaks = decontamination.find_leaks(docs.select(key.alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    return _only(docs, key, leaks.select("doc_id"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
