@@ -12,7 +12,8 @@ of a batch is looked at once:
 * words without a known pair left leave the array; the ids of every text are
   then gathered from those of its chunks.
 
-Column functions: ``encoder(spark, definition)(text)`` gives the token ids and
+``round_trip(documents, definition)`` encodes and decodes whole tables in one
+pass. Column functions: ``encoder(spark, definition)(text)`` gives the token ids and
 ``decoder(spark, definition)(ids)`` the text that the library's ``decode``
 gives. Null texts encode to no ids, null ids decode to an empty text.
 """
@@ -28,14 +29,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NO_RANK = np.int32(2**31 - 1)
 #: Size in bytes of the texts that are encoded together; bounds the flat arrays.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 2_000_000
 #: Ids of encoded chunks that a worker remembers before it starts anew.
-KNOWN_IDS = 4_000_000
+KNOWN_IDS = 3_000_000
 
 _SPACE = regex.compile(r"[\t-\r \x85\p{Z}]+")
 
@@ -244,3 +245,25 @@ def decoder(spark: SparkSession, definition: str) -> Callable[[Column], Column]:
             yield pa.array([model.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
     return decode
+
+
+def round_trip(documents: DataFrame, definition: str) -> DataFrame:
+    """``(doc_id, ids, decoded)`` of every row of ``documents``, which has ``doc_id`` and ``text``.
+
+    One Python worker does both, and hands its rows on in runs of bounded size.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(definition)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = loaded(shared.value)
+        for batch in batches:
+            start = 0
+            for texts in in_runs(batch["text"]):
+                lists = model.encode(texts)
+                flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+                decoded = pa.array([model.decode(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.string())
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(start, len(texts)), lists, decoded], names=["doc_id", "ids", "decoded"])
+                start += len(texts)
+
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(convert, "doc_id long, ids array<int>, decoded string")

@@ -21,8 +21,7 @@ def word_vocabulary() -> str:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digest of every document's token ids and of the text decoded from them."""
     definition = bpe.read_definition(spark, word_vocabulary())
-    encoded = table(spark, folder, "documents").select("doc_id", bpe.encoder(spark, definition)("text").alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decoder(spark, definition)("ids"))
+    decoded = bpe.round_trip(table(spark, folder, "documents"), definition)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

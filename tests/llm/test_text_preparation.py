@@ -216,3 +216,16 @@ def test_empty_tables_give_empty_results(spark, documents, scratch_dir):
     assert language_id.learn_languages(none).predict(["a"])[0] == ["und"]
     token_files.write_token_blocks(none, bpe.read_definition(spark, VOCABULARY), 2, f"{scratch_dir}/none", 3)
     assert token_files.read_token_blocks(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_round_trip_of_a_table_equals_the_library(spark, documents):
+    with open(VOCABULARY) as f:
+        definition = f.read()
+    library = Tokenizer.from_str(definition)
+    library.no_truncation()
+    library.no_padding()
+    got = sorted((str(r.doc_id), list(r.ids), r.decoded) for r in bpe.round_trip(documents, definition).collect())
+    ids = [(str(r.doc_id), library.encode(r.text or "", add_special_tokens=False).ids) for r in documents.select("doc_id", "text").collect()]
+    assert got == sorted((i, x, library.decode(x, skip_special_tokens=False)) for i, x in ids)
+    column = documents.select(bpe.encoder(spark, definition)("text").alias("ids")).select(bpe.decoder(spark, definition)("ids").alias("d"))
+    assert sorted(r.d for r in column.collect()) == sorted(d for _, _, d in got)
