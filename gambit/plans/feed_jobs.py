@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gambit.functions import pgn
 from gambit.operators import games as G
-from gambit.plans.workspace import table
+from gambit.plans.workspace import run_dir, state_dir, table, written
+from gambit.sinks import files
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
@@ -50,3 +51,24 @@ def feed_redelivery_stats(spark: SparkSession, folder: str) -> DataFrame:
     new = F.coalesce("new_games", F.lit(0)).cast("long")
     return j.select("hour", "rows", new.alias("new_games"), (F.col("rows") - new).alias("repeats"))
 
+
+
+def feed_month_archives(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Close the feed into one PGN archive per month, every game once, in order of play.
+
+    A game belongs to the month it started in, or arrived in if its start is
+    unknown. A rerun replaces the archives. Returns the archive and the kept
+    delivery of every game.
+    """
+    feed = table(spark, folder, "game_feed")
+    # Only ids are aggregated; the texts are joined to the smallest ones.
+    first = feed.groupBy("game_ref").agg(F.min("delivery_id").alias("delivery_id"))
+    kept = feed.join(first, ["game_ref", "delivery_id"]).dropDuplicates(["game_ref", "delivery_id"])
+    at = F.coalesce("started_at", "received_at")
+    month = F.date_format(F.to_utc_timestamp(at, F.current_timezone()), "yyyy-MM")
+    dated = G.with_header_fields(kept).select(
+        F.concat(F.lit("standard_rated_"), month, F.lit(".pgn")).alias("archive"), "game_ref", "delivery_id", "record", at.alias("at")
+    )
+    dated = written(dated, run_dir(spark, "feed_month_archives"))
+    files.write_pgn_archives(dated, out or f"{state_dir(spark, 'feed_month_archives', folder)}/archives")
+    return dated.drop("at")

@@ -63,6 +63,18 @@ def consolidate_stat_folder(spark: SparkSession, path: str, out: str | None = No
     return consolidate_lines(spark, SF.read_stat_files(spark, path), out, quoted=True)
 
 
+def monthly_files_consolidation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write one statistics file per monthly archive, then consolidate the files of that folder.
+
+    Equals the statistics of the whole archive. Below ``out`` lie the monthly files,
+    and ``consolidated`` with the merged table, its file and the quarantine.
+    """
+    out = out or run_dir(spark, "monthly_files")
+    monthly = written(S.summed_stats(archive_jobs.games(spark, folder), keys=["archive", *schema.KEYS]), f"{out}/monthly_stats")
+    files.write_archive_stats_files(monthly, f"{out}/monthly_files")
+    return consolidate_stat_folder(spark, f"{out}/monthly_files/*OpeningsFile", f"{out}/consolidated")
+
+
 def copied_stats_files(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics files whose exact content is stored under more than one path."""
     return SF.copied_files(lines(spark, folder))

@@ -72,6 +72,34 @@ def write_stats_file(stats: DataFrame, path: str) -> None:
     write_lines(header.unionByName(data), path, ["game_count", *schema.KEYS])
 
 
+def write_archive_stats_files(stats: DataFrame, path: str) -> None:
+    """Write one statistics file per ``archive``, as ``<path>/file=<archive>OpeningsFile``.
+
+    Each has its header and its lines ascending by game count. A file holds the
+    groups of one archive, so one task writes it; different files are written side by
+    side. Files of other archives at ``path`` are removed.
+    """
+    name = F.concat("archive", F.lit("OpeningsFile")).alias("file")
+    lines = stats.select(name, "game_count", *schema.KEYS, stats_line(stats).alias("line"))
+    headers = stats.select(name).distinct().select("file", F.lit(-1).cast("long").alias("game_count"), F.lit(schema.STATS_FILE_HEADER).alias("line"))
+    rows = lines.unionByName(headers, allowMissingColumns=True)
+    ordered = rows.repartition("file").sortWithinPartitions("file", "game_count", *schema.KEYS)
+    ordered.select("file", "line").write.mode("overwrite").partitionBy("file").text(path)
+
+
+def write_pgn_archives(records: DataFrame, path: str) -> None:
+    """Write ``record`` texts as one PGN archive per ``archive``, in the order of ``at``.
+
+    An archive is a folder ``<path>/archive=<name>`` of part files that follow each
+    other by name, so a month of any size is written by many tasks. Archives at
+    ``path`` that have records here are replaced, others stay.
+    """
+    text = F.regexp_replace("record", r"[\r\n]+\z", "").alias("value")
+    ordered = records.repartitionByRange("archive", "at", "record").sortWithinPartitions("archive", "at", "record")
+    writer = ordered.select("archive", text).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.option("lineSep", "\n\n").partitionBy("archive").text(path)
+
+
 def write_opening_report(report: DataFrame, path: str) -> None:
     """Write report lines by ascending rank, lowest score first."""
     write_lines(report, path, ["rank", "average_score", "opening"])

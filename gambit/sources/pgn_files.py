@@ -17,7 +17,8 @@ from gambit import schema
 def read_pgn_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Records of PGN files: (archive, record_id, record).
 
-    ``archive`` is the file's base name; ``record_id`` is unique and increases
+    ``archive`` is the file's base name, or the name of its folder
+    ``archive=<name>`` as ``write_pgn_archives`` writes it; ``record_id`` is unique and increases
     with the position in the file (not consecutive). Pieces of at most one
     character or of white space only (such as the text before a file's first
     game) are dropped, as for archive pages.
@@ -27,7 +28,7 @@ def read_pgn_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return (
         text.where((F.length("value") > 1) & F.col("value").rlike(r"\S"))
         .select(
-            F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1).alias("archive"),
+            F.regexp_extract(F.input_file_name(), r"([^/=]*)(/part-[^/]*)?$", 1).alias("archive"),
             F.monotonically_increasing_id().alias("record_id"),
             F.col("value").alias("record"),
         )
