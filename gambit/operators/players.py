@@ -1,4 +1,4 @@
-"""Players over time: ratings by month, scores within a sitting, and pools of connected players."""
+"""Players over time: ratings by month, scores within a sitting, winning streaks, years in review, and pools of connected players."""
 
 from __future__ import annotations
 
@@ -12,9 +12,10 @@ from gambit.plans.workspace import written
 PLAY_ORDER = ["started_at", "page_id", "seq"]
 
 
-def player_games(records: DataFrame) -> DataFrame:
+def player_games(records: DataFrame, *more: str) -> DataFrame:
     """Two rows for each game between two named players that has a start time: one for each player.
 
+    ``more`` names columns of the game that both rows keep.
     ``points`` is NULL for a game without a result, and a rating is NULL if its
     text holds ``?`` or is no number.
     """
@@ -31,7 +32,7 @@ def player_games(records: DataFrame) -> DataFrame:
         )
 
     between_two = records.where("started_at IS NOT NULL AND white <> black")
-    return between_two.select("tempo", "game_month", *PLAY_ORDER, F.inline(F.array(side("white", "black", score), side("black", "white", 1 - score))))
+    return between_two.select("tempo", "game_month", *more, *PLAY_ORDER, F.inline(F.array(side("white", "black", score), side("black", "white", 1 - score))))
 
 
 def rating_history(games: DataFrame) -> DataFrame:
@@ -85,6 +86,75 @@ def sitting_scores(games: DataFrame, minutes: int = 60) -> DataFrame:
     )
 
 
+def winning_streaks(records: DataFrame, order: list[str]) -> DataFrame:
+    """Games, current winning streak and latest start of each player.
+
+    ``order`` are the columns by which a player's games follow each other,
+    ``started_at`` first. Games without a start, a result or two different players
+    do not count. A player's games are only ever counted, never gathered.
+    """
+    score = pgn.result_tag_score("result_tag")
+    side = lambda own, points: F.struct(F.col(own).alias("player"), (score == points).alias("won"))
+    finished = records.where("started_at IS NOT NULL AND white <> black").where(score.isNotNull())
+    games = finished.select(F.struct(*order).alias("at"), F.inline(F.array(side("white", 1.0), side("black", 0.0))))
+    ends = games.groupBy("player").agg(F.max(F.when(~F.col("won"), F.col("at"))).alias("ended"))
+    since = F.col("won") & (F.col("ended").isNull() | (F.col("at") > F.col("ended")))
+    return games.join(ends, "player").groupBy("player").agg(
+        F.count("*").alias("games"), F.count_if(since).alias("winning_streak"), F.max("at.started_at").alias("last_started_at")
+    )
+
+
+def year_review(games: DataFrame) -> DataFrame:
+    """Each player's year: results, favourite opening and opponent, longest winning streak and best win.
+
+    ``games`` are rows of ``player_games`` with the ``opening``. Ties go to the
+    smallest name. Streaks are counted within days and then joined over the days
+    of the year, so no task holds all games of a busy player.
+    """
+    own = ["player", "year"]
+    played = games.withColumn("year", F.substring("game_month", 1, 4).cast("int"))
+    results = played.groupBy(*own).agg(
+        F.count("*").alias("games"),
+        F.count_if(F.col("points") == 1).alias("wins"),
+        F.count_if(F.col("points") == 0.5).alias("draws"),
+        F.count_if(F.col("points") == 0).alias("losses"),
+        F.max(F.when(F.col("points") == 1, F.col("opponent_rating"))).alias("best_win"),
+    )
+
+    named = lambda kind: F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("name"))
+    names = played.select(*own, F.inline(F.array(named("opening"), named("opponent")))).where("name IS NOT NULL")
+    counts = names.groupBy(*own, "kind", "name").agg((-F.count("*")).alias("n"))
+    first = lambda kind: F.min(F.when(F.col("kind") == kind, F.struct("n", "name")))
+    favourites = counts.groupBy(*own).agg(first("opening").alias("opening"), first("opponent").alias("opponent"))
+
+    day = F.floor(F.unix_micros("started_at") / 86_400e6)
+    in_order = Window.partitionBy("player", "day").orderBy(*PLAY_ORDER)
+    finished = played.where("points IS NOT NULL").withColumn("day", day)
+    # A part begins with a game that was not won; part 0 continues the day before.
+    parts = finished.withColumn("part", F.sum((F.col("points") < 1).cast("int")).over(in_order))
+    runs = parts.groupBy(*own, "day", "part").agg(F.count_if(F.col("points") == 1).alias("wins"))
+    days = runs.groupBy(*own, "day").agg(
+        F.coalesce(F.sum(F.when(F.col("part") == 0, F.col("wins"))), F.lit(0)).alias("begins"),
+        F.max("wins").alias("most"),
+        F.max_by("wins", "part").alias("ends"),
+        (F.max("part") > 0).alias("broken"),
+    )
+    longest = F.expr("""
+        aggregate(days, named_struct('run', 0L, 'most', 0L), (s, d) -> named_struct(
+            'run', if(d.broken, d.ends, s.run + d.begins), 'most', greatest(s.most, d.most, s.run + d.begins)), s -> s.most)""")
+    streaks = days.groupBy(*own).agg(F.array_sort(F.collect_list(F.struct("day", "begins", "most", "ends", "broken"))).alias("days"))
+    streaks = streaks.select(*own, longest.alias("streak"))
+
+    return results.join(favourites, own).join(streaks, own, "left").select(
+        *own, "games", "wins", "draws", "losses",
+        F.col("opening.name").alias("favourite_opening"),
+        F.col("opponent.name").alias("favourite_opponent"),
+        (-F.col("opponent.n")).alias("opponent_games"),
+        F.coalesce("streak", F.lit(0)).cast("long").alias("longest_winning_streak"),
+        "best_win",
+    )
+
+
 def player_pools(games: DataFrame, path: str) -> DataFrame:
     """Pool of every player at each tempo, named after its smallest player, and the pool's size.
 

@@ -26,6 +26,11 @@ def sitting_scores(spark: SparkSession, folder: str) -> DataFrame:
     return P.sitting_scores(_played(spark, folder))
 
 
+def player_year_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's year in review."""
+    return P.year_review(P.player_games(G.one_per_game(catalogued(spark, folder)), "opening"))
+
+
 def player_pools(spark: SparkSession, folder: str) -> DataFrame:
     """Pools of players whom games connect, at each tempo."""
     return P.player_pools(games(spark, folder), run_dir(spark, "player_pools"))

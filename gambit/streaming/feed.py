@@ -8,10 +8,13 @@ The feed delivers single PGN games; a game may be delivered again later
 * ``foreachBatch`` writes the earliest delivery of each game in a micro-batch
   into a folder keyed by the batch id. Overwriting it makes a replay after a
   failure idempotent, and the checkpoint holds the offsets, so a restart
-  neither loses nor repeats games.
+  neither loses nor repeats games;
+* once a run has taken all files, its batches are merged into a table with one
+  row per game: well-formed games in one partition, the others with their
+  text in a quarantine.
 
-Readers choose the earliest delivery over all batches before they filter or
-sum, so no result depends on the order of arrival.
+The earliest delivery over all batches wins before anything is filtered or
+summed, so no result depends on the order of arrival.
 """
 
 from __future__ import annotations
@@ -32,6 +35,9 @@ _CARRIED = [
     "delivery_id",
     "received_at",
     "started_at",
+    "white",
+    "black",
+    "result_tag",
     *schema.KEYS,
     "score",
     "draw_count",
@@ -43,13 +49,15 @@ _CARRIED = [
     "has_white_win",
     "has_black_win",
     "has_draw",
+    "malformed_record",
 ]
 _CARRIED_SCHEMA = (
     "game_ref string, delivery_id bigint, received_at timestamp, started_at timestamp, "
+    "white string, black string, result_tag string, "
     "opening string, eco string, tempo string, avg_elo_class string, rating_diff_class string, "
     "score double, draw_count bigint, white_win_count bigint, black_win_count bigint, "
     "sum_white_elo double, sum_black_elo double, reason string, "
-    "has_white_win boolean, has_black_win boolean, has_draw boolean"
+    "has_white_win boolean, has_black_win boolean, has_draw boolean, malformed_record string"
 )
 
 GAME_SINK_COLUMNS = [
@@ -84,6 +92,9 @@ def classify_deliveries(feed: DataFrame) -> DataFrame:
         "delivery_id",
         "received_at",
         "started_at",
+        "white",
+        "black",
+        "result_tag",
         *schema.KEYS,
         "score",
         "draw_count",
@@ -95,6 +106,7 @@ def classify_deliveries(feed: DataFrame) -> DataFrame:
         rec.contains("1-0").alias("has_white_win"),
         rec.contains("0-1").alias("has_black_win"),
         rec.contains("1/2-1/2").alias("has_draw"),
+        F.when(F.col("reason").isNotNull(), rec).alias("malformed_record"),
     )
 
 
@@ -113,7 +125,7 @@ def write_feed_batch(out: str):
 
 
 def run_feed(spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
-    """Consume every feed file available now, then stop (resumes from ``checkpoint``)."""
+    """Take every feed file available now, merge the games and stop (resumes from ``checkpoint``)."""
     feed = read_feed(spark, source, max_files_per_trigger)
     query = (
         classify_deliveries(feed)
@@ -125,6 +137,7 @@ def run_feed(spark: SparkSession, source: str, out: str, checkpoint: str, max_fi
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    merge_batches(spark, out)
 
 
 def _parts(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
@@ -137,14 +150,40 @@ def _parts(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
         raise
 
 
+def _last_merge(spark: SparkSession, out: str):
+    """The last batch that has been merged and the slot that holds the table, or None."""
+    return _parts(spark, f"{out}/merges", "batch_id long, slot int").orderBy(F.desc("batch_id")).first()
+
+
+def merge_batches(spark: SparkSession, out: str) -> None:
+    """Upsert the deliveries of all batches since the last merge into the table of games.
+
+    The table has two slots. A merge reads one, writes the other and then records
+    it, so one that fails leaves the table as it was and is done again next time.
+    """
+    last = _last_merge(spark, out)
+    batches = _parts(spark, f"{out}/deliveries", f"{_CARRIED_SCHEMA}, batch_id int")
+    new = batches if last is None else batches.where(F.col("batch_id") > last["batch_id"])
+    newest = new.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return
+    slot = 0 if last is None else 1 - last["slot"]
+    merged = earliest_deliveries(feed_deliveries(spark, out).select(*_CARRIED).unionByName(new.select(*_CARRIED)))
+    status = F.when(F.col("reason").isNull(), "game").otherwise("malformed")
+    merged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(f"{out}/games/slot={slot}")
+    spark.createDataFrame([(newest, slot)], "batch_id long, slot int").coalesce(1).write.mode("append").parquet(f"{out}/merges")
+
+
 def feed_deliveries(spark: SparkSession, out: str) -> DataFrame:
-    """The earliest delivery of every game, over all committed batches."""
-    return earliest_deliveries(_parts(spark, f"{out}/deliveries", _CARRIED_SCHEMA))
+    """The earliest delivery of every game; ``status`` is its partition, ``game`` or ``malformed``."""
+    last = _last_merge(spark, out)
+    ddl = f"{_CARRIED_SCHEMA}, status string"
+    return spark.createDataFrame([], ddl) if last is None else spark.read.schema(ddl).parquet(f"{out}/games/slot={last['slot']}")
 
 
 def feed_games(spark: SparkSession, out: str) -> DataFrame:
     """One row per game whose earliest delivery is well-formed."""
-    return feed_deliveries(spark, out).where(F.col("reason").isNull()).select(*GAME_SINK_COLUMNS)
+    return feed_deliveries(spark, out).where("status = 'game'").select(*GAME_SINK_COLUMNS)
 
 
 def feed_stats(spark: SparkSession, out: str) -> DataFrame:
@@ -178,22 +217,23 @@ def feed_hourly(spark: SparkSession, out: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    """Games whose earliest delivery is malformed, with the first failing reason."""
-    bad = feed_deliveries(spark, out).where(F.col("reason").isNotNull())
-    return bad.select("game_ref", "delivery_id", "received_at", "reason")
+    """Games whose earliest delivery is malformed, with the first failing reason and the text."""
+    bad = feed_deliveries(spark, out).where("status = 'malformed'")
+    return bad.select("game_ref", "delivery_id", "received_at", "reason", F.col("malformed_record").alias("record"))
 
 
 def hourly_windows(classified: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Hourly counts by game start that finalise once the watermark passes the hour.
 
+    A game that arrives more than ``lateness`` after the end of its hour is dropped.
+    Its own time of arrival decides, so it makes no difference which batch brings it.
     Deliveries are deduplicated by game_ref within the watermark (the latest
     start seen minus ``lateness``). An hour is written once, in append mode,
-    in the first batch that runs with the watermark past its end; a game
-    arriving after that is dropped. As in any Spark watermark, a late game
-    that arrives before its hour has been written may still be counted.
+    in the first batch that runs with the watermark past its end.
     """
+    in_time = F.col("received_at") <= pgn.hour_floor(F.col("started_at")) + F.expr(f"INTERVAL 1 HOUR + INTERVAL {lateness}")
     # A start after the arrival is a wrong date; it must not move the watermark.
-    timed = classified.where("started_at <= received_at").withWatermark("started_at", lateness)
+    timed = classified.where("started_at <= received_at").where(in_time).withWatermark("started_at", lateness)
     once = timed.dropDuplicatesWithinWatermark(["game_ref"])
     return (
         once.groupBy(F.window("started_at", "1 hour").alias("w"))

@@ -78,3 +78,44 @@ def test_one_record_per_game(spark):
     rows = [("g", 2, 1), ("g", 1, 7), ("g", 1, 3), ("h", 5, 5), (None, 1, 1), (None, 1, 2)]
     kept = G.one_per_game(spark.createDataFrame(rows, "game_id string, page_id long, seq int"))
     assert {tuple(r) for r in kept.collect()} == {("g", 1, 3), ("h", 5, 5), (None, 1, 1), (None, 1, 2)}
+
+
+def test_years_in_review_and_current_streaks(spark):
+    """Made-up games over two years, most of them by one player, against a plain version."""
+    rng, rows = random.Random(8), []
+    for i in range(3000):
+        at = datetime(2017, 12, 1) + timedelta(minutes=rng.randrange(60 * 24 * 60))
+        white, black = rng.choice(["bot", "bot", "a", "b", None]), rng.choice(["c", "a", "bot"])
+        result = rng.choice(["1-0"] * 6 + ["0-1", "1/2-1/2", "*"])
+        rows.append((white, black, float(1400 + i % 90), 1500.0, i % 3 > 0, True, result, "Blitz", at.strftime("%Y-%m"), at, i // 5, i % 5, rng.choice(["x", "y", None])))
+    columns = "white string, black string, white_elo double, black_elo double, white_known boolean, black_known boolean, result_tag string, tempo string, game_month string, started_at timestamp, page_id long, seq int, opening string"
+    records = spark.createDataFrame(rows, columns)
+
+    years, streaks = defaultdict(list), defaultdict(lambda: [0, 0, None])
+    for white, black, elo, other, known, _, result, _, month, at, _, _, opening in sorted(rows, key=lambda r: r[9:12]):
+        if white is None or white == black:
+            continue
+        points = {"1-0": 1, "0-1": 0, "1/2-1/2": 0.5}.get(result)
+        for player, opponent, own, rating in ((white, black, points, other), (black, white, None if points is None else 1 - points, elo if known else None)):
+            years[player, int(month[:4])].append((own, opponent, rating, opening))
+            if own is not None:
+                games, run, _ = streaks[player]
+                streaks[player] = [games + 1, run + 1 if own == 1 else 0, at]
+
+    def favourite(names):
+        return min(((-names.count(n), n) for n in set(names) if n), default=(None, None))
+
+    def review(games):
+        run = most = 0
+        for own, *_ in games:
+            run = run if own is None else run + 1 if own == 1 else 0
+            most = max(most, run)
+        points = [g[0] for g in games]
+        count, opponent = favourite([g[1] for g in games])
+        best = max((g[2] for g in games if g[0] == 1 and g[2] is not None), default=None)
+        return (len(games), points.count(1), points.count(0.5), points.count(0), favourite([g[3] for g in games])[1], opponent, -count, most, best)
+
+    got = {(r[0], r[1]): tuple(r[2:]) for r in P.year_review(P.player_games(records, "opening")).collect()}
+    assert got == {k: review(v) for k, v in years.items()}
+    current = {r[0]: list(r[1:]) for r in P.winning_streaks(records, P.PLAY_ORDER).collect()}
+    assert current == dict(streaks)

@@ -94,7 +94,8 @@ def test_late_earlier_delivery_replaces_the_kept_one(spark, scratch_dir):
     mk(1, "13", record.replace('[Result "1-0"]\n', "").replace('[Opening "Sicilian Defense"]\n', "")).coalesce(1).write.mode("append").parquet(src)
     feed.run_feed(spark, src, out, ckpt)
     assert feed.feed_games(spark, out).count() == feed.feed_stats(spark, out).count() == 0
-    assert [r["delivery_id"] for r in feed.feed_quarantine(spark, out).collect()] == [1]
+    (bad,) = feed.feed_quarantine(spark, out).collect()
+    assert bad["delivery_id"] == 1 and bad["record"].startswith('[Event "Rated Blitz game"]')
 
 
 def test_pages_stream_equals_batch(spark, sf001, scratch_dir):
@@ -123,6 +124,29 @@ def test_watermarked_windows_finalise_hours(spark, sf001, scratch_dir):
     assert windows.agg(F.sum("games")).first()[0] <= total
 
 
+def test_replaced_feeds_are_read_anew_and_grown_ones_go_on(spark, sf0001, scratch_dir):
+    deliveries, path = table(spark, sf0001, "game_feed"), f"{scratch_dir}/game_feed.parquet"
+
+    def games():
+        return streaming_jobs.feed_outcome_summary(spark, scratch_dir).first()["games"]
+
+    few = deliveries.where("delivery_id % 3 = 0")
+    few.write.parquet(path)
+    assert games() == few.select("game_ref").distinct().count()
+    deliveries.where("delivery_id % 3 > 0").write.mode("append").parquet(path)
+    assert games() == deliveries.select("game_ref").distinct().count()
+    few.limit(2).write.mode("overwrite").parquet(path)
+    assert games() == 2
+
+
+def test_games_that_arrive_too_late_are_dropped_in_any_batch(spark, sf001, scratch_dir):
+    windows = streaming_jobs.feed_watermarked_windows(spark, sf001)
+    start = batch_feed_games(spark, sf001).where("started_at <= received_at")
+    in_time = start.where("received_at <= date_trunc('hour', started_at) + INTERVAL 3 HOURS")
+    last = windows.agg(F.max("hour_end")).first()[0]
+    assert windows.agg(F.sum("games")).first()[0] == in_time.where(F.col("started_at") < last).count() < start.count()
+
+
 def test_streamed_tables_may_be_files_or_folders(spark, sf0001, scratch_dir):
     for name in ("game_feed", "pgn_pages"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
