@@ -12,11 +12,15 @@ or all pages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Public suffixes of two labels, below which a name is registered.
-TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.uk", "com.au", "com.br", "org.uk", "example.com", "example.net", "example.org")
+from gambit.plans.workspace import run_dir, written
+
+#: Under most country codes, names are registered below one of these labels, as in ``co.uk``.
+COUNTRY_SUFFIX = r"^(ac|co|com|ed|edu|gob|gouv|gov|go|ltd|mil|ne|net|nom|or|org|plc|sch)\.[a-z]{2}$"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -28,14 +32,40 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.coalesce(ascii_lower, F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def domain_levels(host: Column) -> tuple[Column, Column]:
-    """Suffix and registered domain of a host name."""
-    last_two = F.substring_index(host, ".", -2)
-    long = last_two.isin(*TWO_LABEL_SUFFIXES)
-    return (
-        F.when(long, last_two).otherwise(F.substring_index(host, ".", -1)),
-        F.when(long, F.substring_index(host, ".", -3)).otherwise(last_two),
-    )
+def read_suffixes(spark: SparkSession, path: str) -> list[str]:
+    """Rules of a public suffix list file: one per line, ``//`` starts a comment.
+
+    Such a list has some ten thousand rules. International names must be in the
+    form in which the URLs have them.
+    """
+    lines = spark.read.text(path).select(F.substring_index(F.trim("value"), " ", 1).alias("rule"))
+    return [r["rule"] for r in lines.where("rule <> '' AND NOT startswith(rule, '//')").distinct().collect()]
+
+
+def domain_levels(host: Column, suffixes: Iterable[str] = ()) -> tuple[Column, Column]:
+    """Public suffix and registered domain of a host name.
+
+    ``suffixes`` are rules of a public suffix list: ``github.io``, ``*.ck`` for every
+    name below ``ck``, ``!www.ck`` for an exception. The longest that fits wins. Besides
+    them, ``COUNTRY_SUFFIX`` and single last labels are suffixes.
+    """
+    rules = set(suffixes)
+    exceptions = [r[1:] for r in rules if r.startswith("!")]
+    below = [r[2:] for r in rules if r.startswith("*.")]
+    plain = [r for r in rules if r[:1] not in "!*"]
+
+    def public(tail: Column) -> Column:
+        fits = tail.rlike(COUNTRY_SUFFIX) | ~tail.contains(".")
+        if plain:
+            fits |= tail.isin(plain)
+        if below:
+            fits |= F.regexp_replace(tail, r"^[^.]*\.", "").isin(below) & tail.contains(".")
+        return fits & ~tail.isin(exceptions) if exceptions else fits
+
+    labels = F.split(host, r"\.")
+    tails = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
+    at = F.array_position(F.transform(tails, public), True).cast("int")  # the longest is first
+    return F.element_at(tails, at), F.element_at(tails, F.greatest(at - 1, F.lit(1)))
 
 
 def _shrunk(units: DataFrame, level: str, parents: DataFrame, parent: str) -> DataFrame:
@@ -60,18 +90,19 @@ def _shrunk(units: DataFrame, level: str, parents: DataFrame, parent: str) -> Da
     )
 
 
-def host_reputation(labelled: DataFrame) -> dict[str, DataFrame]:
+def host_reputation(labelled: DataFrame, suffixes: Iterable[str] = ()) -> dict[str, DataFrame]:
     """Beta posteriors ``(level, a, b)`` by ``host``, ``domain`` and ``suffix``, and overall (``all``).
 
     ``labelled`` has ``url`` and ``bad`` (true, false or null; null rows say nothing).
     """
     host, _ = host_and_path(F.col("url"))
-    suffix, domain = domain_levels(F.col("host"))
+    suffix, domain = domain_levels(F.col("host"), suffixes)
     counts = (
         labelled.where("bad is not null").select(host.alias("host"), F.col("bad").cast("int").alias("bad"))
         .groupBy("host").agg(F.sum("bad").alias("bad"), F.count("*").alias("pages"))
         .withColumns({"suffix": suffix, "domain": domain, "all": F.lit("")})
     )
+    counts = written(counts, run_dir(labelled.sparkSession, "host-labels"))  # every level below reads it
 
     def total(*by: str) -> DataFrame:
         return counts.groupBy(*by).agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages"))
@@ -87,15 +118,15 @@ def host_reputation(labelled: DataFrame) -> dict[str, DataFrame]:
     return {"host": hosts, "domain": domains, "suffix": suffixes, "all": overall}
 
 
-def judge_hosts(hosts: DataFrame, labelled: DataFrame, limit: float = 0.5, deviations: float = 1.64) -> DataFrame:
+def judge_hosts(hosts: DataFrame, labelled: DataFrame, suffixes: Iterable[str] = (), limit: float = 0.5, deviations: float = 1.64) -> DataFrame:
     """``(host, bad_share, bad_share_low, verdict)`` for every different ``host`` of ``hosts``.
 
     ``bad_share_low`` lies ``deviations`` posterior standard deviations below
     the mean; a host is blocked when it exceeds ``limit``.
     """
-    suffix, domain = domain_levels(F.col("host"))
+    suffix, domain = domain_levels(F.col("host"), suffixes)
     out = hosts.select(F.coalesce("host", F.lit("")).alias("host")).distinct().withColumns({"suffix": suffix, "domain": domain, "all": F.lit("")})
-    levels = host_reputation(labelled)
+    levels = host_reputation(labelled, suffixes)
     for level, known in levels.items():
         out = out.join(known.select(level, F.struct("a", "b").alias(f"by_{level}")), level, "left")
     best = F.coalesce(*[F.col(f"by_{level}") for level in levels])
@@ -121,16 +152,17 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
     return found, verdict
 
 
-def filter_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str]) -> DataFrame:
+def filter_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str], suffixes: Iterable[str] = ()) -> DataFrame:
     """``(page_id, host, path, rule, verdict, bad_share)`` for every row of ``pages``.
 
     Rules decide first, the reputation of the host decides the rest. Null or
     malformed URLs have an empty host and path; repeated rows are judged alike.
+    ``suffixes`` are the rules of a public suffix list (``read_suffixes``).
     """
     host, path = host_and_path(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, ruled = matching_rule(F.col("host"), F.col("path"), rules)
-    known = judge_hosts(judged, labelled).select("host", "bad_share", F.col("verdict").alias("by_host"))
+    known = judge_hosts(judged, labelled, suffixes).select("host", "bad_share", F.col("verdict").alias("by_host"))
     return judged.join(known, "host").select(
         "page_id", "host", "path", rule.alias("rule"), F.coalesce(ruled, "by_host").alias("verdict"), "bad_share"
     )
