@@ -20,17 +20,44 @@ from gambit.llm.bpe import in_runs
 
 #: Phrases whose every place counts.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Short notices as projects put them into files: label, text, mandatory phrase.
+#: Notices and headings of the common licences: label, text, mandatory phrase. The phrase tells versions and variants apart.
 NOTICES = [
+    ("0bsd", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED", "fee is hereby granted the software is provided"),
+    ("agpl-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License", "gnu affero general public license as published by the free software foundation either version 3 of"),
+    ("agpl-3.0", "GNU Affero General Public License Version 3, 19 November 2007", "gnu affero general public license version 3"),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache license version 2 0"),
-    ("bsd-3-clause", "Redistribution and use in source and binary forms, with or without modification, are permitted", "source and binary forms"),
+    ("apache-2.0", "Apache License Version 2.0, January 2004", "apache license version 2 0"),
+    ("bsd-2-clause", "in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY", "with the distribution this software is provided by"),
+    ("bsd-3-clause", "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission", "endorse or promote products derived from this software"),
+    ("bsl-1.0", "Boost Software License - Version 1.0 - August 17th, 2003", "boost software license version 1 0"),
     ("cc-by-4.0", "Licensed under CC BY 4.0", "cc by 4 0"),
+    ("cc-by-4.0", "Creative Commons Attribution 4.0 International", "creative commons attribution 4 0"),
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", "cc by nc 4 0"),
-    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3", "general public license version 3"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "free of charge"),
+    ("cc-by-nc-4.0", "Creative Commons Attribution-NonCommercial 4.0 International", "creative commons attribution noncommercial 4 0"),
+    ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0", "cc by sa 4 0"),
+    ("cc-by-sa-4.0", "Creative Commons Attribution-ShareAlike 4.0 International", "creative commons attribution sharealike 4 0"),
+    ("cc0-1.0", "CC0 1.0 Universal", "cc0 1 0 universal"),
+    ("epl-2.0", "Eclipse Public License - v 2.0", "eclipse public license v 2 0"),
+    ("gpl-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License", "gnu general public license as published by the free software foundation either version 2 of"),
+    ("gpl-2.0", "GNU General Public License Version 2, June 1991", "gnu general public license version 2"),
+    ("gpl-2.0", "licensed under the GNU General Public License, version 2", "gnu general public license version 2"),
+    ("gpl-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License", "gnu general public license as published by the free software foundation either version 3 of"),
+    ("gpl-3.0", "GNU General Public License Version 3, 29 June 2007", "gnu general public license version 3"),
+    ("gpl-3.0", "licensed under the GNU General Public License, version 3", "gnu general public license version 3"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice", "fee is hereby granted provided that the above copyright notice"),
+    ("lgpl-2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License", "gnu lesser general public license as published by the free software foundation either version 2 1 of"),
+    ("lgpl-2.1", "GNU Lesser General Public License Version 2.1, February 1999", "gnu lesser general public license version 2 1"),
+    ("lgpl-3.0", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License", "gnu lesser general public license as published by the free software foundation either version 3 of"),
+    ("lgpl-3.0", "GNU Lesser General Public License Version 3, 29 June 2007", "gnu lesser general public license version 3"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "free of charge to any person obtaining a copy of this software"),
     ("mit", "Released under the MIT License", "mit license"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public license"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public license v 2 0"),
+    ("mpl-2.0", "Mozilla Public License Version 2.0", "mozilla public license version 2 0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable", "in no event will the authors be held liable"),
 ]
+#: Source files often name their licence by its label only.
+NOTICES += [(label, f"SPDX-License-Identifier: {label}", f"spdx license identifier {label}") for label in sorted({n[0] for n in NOTICES})]
 #: Rarest words of a notice that are looked up, and how many of them must agree.
 RARE_WORDS, AGREEING = 5, 0.6
 _TO_SPACE = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
@@ -50,7 +77,8 @@ class LicenceIndex:
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         self.needed = []
         for n, (_, words, _, whole) in enumerate(self.notices):
-            rarest = sorted(range(len(words)), key=lambda i: (found_in.get(words[i], 0), i))
+            # A word that no document has can't lead to one.
+            rarest = sorted(range(len(words)), key=lambda i: (words[i] not in found_in, found_in.get(words[i], 0), i))
             used = rarest if whole else rarest[:RARE_WORDS]
             self.needed.append(len(used) if whole else max(2, round(AGREEING * len(used))))
             for i in used:
