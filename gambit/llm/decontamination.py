@@ -12,6 +12,7 @@ documents.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
@@ -22,10 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gambit.llm.licences import words_of
+from gambit.llm import licences
 
-#: Items with fewer words are not looked for.
+#: Items with fewer words are not looked for: ordinary texts are full of them.
 LEAST_WORDS = 3
+#: Scripts written without spaces: Thai to Burmese, Khmer, kana, and Chinese characters.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 #: Alignment score of a leak; an exact copy of the item has 1.
 LEAK = 0.6
 #: Characters of test items that are held at once.
@@ -33,6 +36,11 @@ BLOCK_CHARS = 20_000_000
 LEAKS = StructType().add("doc_id", "long").add("item_id", "long").add("score", "double").add("first_word", "long").add("last_word", "long")
 
 
+def words_of(text: str) -> list[bytes]:
+    """Words of a text; in scripts without spaces, every character is one."""
+    return licences.words_of(text if text.isascii() else _UNSPACED.sub(r" \1 ", text))
+
+
 class ItemIndex:
     """Word pairs of test items, and how many of them a copy scoring ``least`` must hold.
 
@@ -149,8 +157,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, least: float = LEAK) -> D
 
     Reads ``doc_id`` and ``text`` of the documents, ``item_id`` and ``text`` of the
     items. An item that stands in a document several times gives its best place.
-    Null texts and items below three words are never found; rows that repeat are
-    reported once.
+    Null texts and items below three words (characters, in scripts without spaces)
+    are never found; rows that repeat are reported once.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")

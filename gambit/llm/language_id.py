@@ -41,17 +41,19 @@ def trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class LanguageFilter:
-    """Masks of the languages over the cells; at most 64 languages."""
+    """Masks of the languages over the cells, in rows of 64 languages."""
 
     def __init__(self, common: dict[str, np.ndarray]):
         self.languages = sorted(common)
-        if len(self.languages) > 64:
-            raise ValueError("at most 64 languages fit a mask")
-        self.masks = np.zeros(CELLS, np.uint64)
+        self.masks = np.zeros((-(-len(self.languages) // 64), CELLS), np.uint64)
         for i, language in enumerate(self.languages):
-            self.masks[self.cells(common[language]).ravel()] |= np.uint64(1 << i)
-        bits = (self.masks[:, None] >> np.arange(len(self.languages), dtype=np.uint64)) & np.uint64(1)
-        self.false_share = bits.mean(0) ** HASHES if self.languages else np.zeros(0)
+            self.masks[i // 64, self.cells(common[language]).ravel()] |= np.uint64(1 << i % 64)
+        self.false_share = np.array([self.of(i, self.masks[i // 64]).mean() ** HASHES for i in range(len(self.languages))])
+
+    @staticmethod
+    def of(i: int, masks: np.ndarray) -> np.ndarray:
+        """Which of ``masks``, a row that covers language ``i``, have its bit."""
+        return (masks >> np.uint64(i % 64)) & np.uint64(1) == 1
 
     @staticmethod
     def cells(grams: np.ndarray) -> np.ndarray:
@@ -64,8 +66,8 @@ class LanguageFilter:
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         cells = self.cells(grams)
-        found = self.masks[cells[0]] & self.masks[cells[1]] & self.masks[cells[2]]
-        counts = np.stack([np.bincount(text[(found >> np.uint64(i)) & np.uint64(1) == 1], minlength=len(texts)) for i in range(len(self.languages))], 1)
+        found = [row[cells[0]] & row[cells[1]] & row[cells[2]] for row in self.masks]
+        counts = np.stack([np.bincount(text[self.of(i, found[i // 64])], minlength=len(texts)) for i in range(len(self.languages))], 1)
         shares = np.clip((counts / np.maximum(total, 1)[:, None] - self.false_share) / (1 - self.false_share), 0, 1)
         best = shares.argmax(1)
         names = [self.languages[b] if n else UNDETERMINED for b, n in zip(best, total)]

@@ -170,6 +170,22 @@ def test_every_copy_that_scores_enough_is_found(spark, n_words):
     assert {0, 1} <= due and {r.doc_id for r in found} == due
 
 
+def test_items_without_spaces_are_found(spark):
+    item = "春天来了花园里的花都开了孩子们在草地上玩耍"  # made-up test question
+    texts = [(1, f"今天{item.replace('花园', '公园')}很好"), (2, "孩子们在草地上"), (3, "some text")]
+    found = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.first_word) for r in found.collect()] == [(1, 2)]
+
+
+def test_a_hundred_languages(spark):
+    """Made-up languages with words of their own."""
+    rng = random.Random(6)
+    words = {f"l{i:03}": [made_up_text(rng, 1) + made_up_text(rng, 1) + "xyz"[i % 3] for _ in range(5)] for i in range(100)}
+    model = language_id.learn_languages(spark.createDataFrame([(" ".join(rng.choices(w, k=20)), k) for k, w in words.items() for _ in range(20)], "text string, lang string"))
+    names, _ = model.predict([" ".join(rng.choices(w, k=20)) for w in words.values()])
+    assert names == list(words)
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     words = {"aa": ["kala", "mano", "tiro"], "bb": ["brugt", "schef", "pfand"]}  # two made-up languages
@@ -186,6 +202,65 @@ def test_licence_phrases_and_notices(spark):
     assert found[2].labels == "cc-by-nc-4.0" and found[3].n_words == 0 and found[4].labels == ""
 
 
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or", "gpl,gpl-3.0"),
+        ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License", "gpl,lgpl-2.1"),
+        ("GNU AFFERO GENERAL PUBLIC LICENSE\n Version 3, 19 November 2007", "agpl-3.0,gpl"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and", "isc"),
+        ("in the documentation and/or other\n   materials provided with the distribution.\n\nTHIS SOFTWARE IS PROVIDED BY THE AUTHOR", "bsd-2-clause"),
+        ("materials provided with the distribution.\n3. Neither the name of Ann nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\nTHIS SOFTWARE IS PROVIDED BY", "bsd-3-clause"),
+        ("// SPDX-License-Identifier: MPL-2.0", "mpl-2.0"),
+        ("He is free to copy the license of the general.", ""),
+    ],
+)
+def test_notices_tell_licences_apart(text, labels):
+    for found_in in ({}, {w: 1 + i % 7 for i, w in enumerate(licences.words_of(text))}):
+        assert licences.LicenceIndex(found_in).scan(f"before it {text} after it")["labels"] == labels
+
+
+def rendered(turns, size, context):
+    """Plain version for dialogues whose turns all have a number."""
+    out = {}
+    for conv in {t[0] for t in turns}:
+        said = sorted({(n, role or "unknown", text or "") for c, n, role, text in turns if c == conv})
+        systems = [t for t in said if t[1] == "system"]
+        first = [t for t in systems if t[0] // size == systems[0][0] // size]
+        for part in {t[0] // size for t in said}:
+            own = [t for t in said if t[0] // size == part]
+            shown = [t for t in said if part * size - context <= t[0] < part * size] + own
+            shown = [t for t in first if t[0] < part * size - context] + shown
+            for speaker in {t[1] for t in own} - {"system"}:
+                text, trained = "", []
+                for turn in shown:
+                    text += {"system": "<|system|>\n", speaker: "<|assistant|>\n"}.get(turn[1], f"<|user name={turn[1]}|>\n")
+                    if turn[1] == speaker and turn in own:
+                        trained.append((len(text), len(text) + len(turn[2]) + 8))
+                    text += turn[2] + "<|end|>\n"
+                out[conv, speaker, part] = (len(shown), text, trained)
+    return out
+
+
+def test_parts_of_long_dialogues_have_instructions_and_context(spark):
+    """Made-up dialogues with many speakers, ties, gaps, a repeated turn and clashing columns."""
+    rng = random.Random(2)
+    turns = [(c, rng.randrange(60), rng.choice(["ann", "bob", "system", None, f"s{i}"]), rng.choice([None, "", "😀 hi", made_up_text(rng, 5)])) for c in range(6) for i in range(40)]
+    turns += [turns[0], (9, 0, "system", "Be kind."), (9, 1, "ann", "Hi"), (9, 2, "bob", "Hello"), *[(9, i, "ann", "more") for i in range(3, 40)]]
+    table = spark.createDataFrame([(*t, 1, "x") for t in turns], "conv_id long, turn long, role string, text string, part int, alone string")
+    found = {(r.conv_id, r.perspective, r.part): (r.n_turns, r.text, [tuple(s) for s in r.trained]) for r in perspectives.rotate_perspectives(table, 8, 3).collect()}
+    assert found == rendered(turns, 8, 3)
+    assert found[9, "ann", 4][1].startswith("<|system|>\nBe kind.") and (9, "bob", 4) not in found
+
+
+def test_turns_without_a_place_stand_alone(spark):
+    turns = [(1, 0, "system", "Be kind."), (1, None, "ann", "a"), (1, None, "bob", "b"), (None, 5, "ann", "c"), (None, 6, "ann", "d")]  # made-up turns
+    schema = "conv_id long, turn long, role string, text string"
+    found = perspectives.rotate_perspectives(spark.createDataFrame(turns, schema)).collect()
+    assert sorted((r.conv_id or 0, r.perspective, r.part, r.n_turns, len(r.trained)) for r in found) == [(0, "ann", None, 1, 1)] * 2 + [(1, "ann", None, 2, 1), (1, "bob", None, 2, 1)]
+    assert perspectives.rotate_perspectives(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (None, None, None, "lost")]  # made-up turns
     found = {(r.conv_id, r.perspective): r for r in perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
@@ -206,6 +281,30 @@ def test_reputation_of_unseen_hosts_comes_from_their_domain(spark):
     assert (found[1].host, found[1].path, found[2].path, found[3].host, found[4].host) == ("new.bad.org", "", "/en/1", "", "")
 
 
+def test_registered_domains(spark, scratch_dir):
+    with open(f"{scratch_dir}/suffixes.txt", "w") as f:
+        f.write("// made up for the test\n\ngithub.io\n*.ck\n!www.ck\n")
+    rules = host_reputation.read_suffixes(spark, f"{scratch_dir}/suffixes.txt")
+    want = {
+        "new.spam.com.cn": ("com.cn", "spam.com.cn"), "a.b.github.io": ("github.io", "b.github.io"), "x.y.z.ck": ("z.ck", "y.z.ck"),
+        "a.www.ck": ("ck", "www.ck"), "m.site.org": ("org", "site.org"), "co.uk": ("co.uk", "co.uk"), "localhost": ("localhost", "localhost"), "": ("", ""),
+    }
+    hosts = spark.createDataFrame([(h,) for h in want], "host string")
+    assert {r[0]: (r[1], r[2]) for r in hosts.select("host", *host_reputation.domain_levels(hosts.host, rules)).collect()} == want
+
+
+def test_new_hosts_of_a_bad_domain_are_blocked_under_any_suffix(spark):
+    """Made-up labels; the pages have a null, a repeated row and clashing columns."""
+    labelled = [(f"http://h{i % 3}.spam.com.cn/{i}", True) for i in range(30)] + [(f"http://h{i % 9}.good{i % 5}.com.cn/{i}", False) for i in range(90)]
+    pages = [(1, "http://new.spam.com.cn/", "h", "s"), (2, "http://new.good1.com.cn/" + "x" * 50_000, None, None), (3, None, "h", "s"), (1, "http://new.spam.com.cn/", "h", "s")]
+    table = spark.createDataFrame(pages, "page_id long, url string, host string, suffix string")
+    labels = spark.createDataFrame(labelled, "url string, bad boolean")
+    found = host_reputation.filter_urls(table, labels, {}).collect()
+    assert sorted((r.page_id, r.verdict) for r in found) == [(1, "block"), (1, "block"), (2, "allow"), (3, "allow")]
+    assert host_reputation.filter_urls(table.limit(0), labels.limit(0), {}).count() == 0
+    assert {r.verdict for r in host_reputation.filter_urls(table, labels.limit(0), {}).collect()} == {"allow"}
+
+
 def test_empty_tables_give_empty_results(spark, documents, scratch_dir):
     none = documents.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0
