@@ -6,6 +6,8 @@ about neighbouring moves need no shuffle: the moves of a game never leave its ro
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,3 +133,101 @@ def explore_lines(games: DataFrame, path: str, least: int = 10) -> DataFrame:
         (F.col("score") / F.col("game_count")).alias("average_score"),
         "opening",
     )
+
+
+def _parts(games: DataFrame, step: int) -> DataFrame:
+    """Each game once for every ``length`` up to ``step``, with its next ``length`` moves as ``part``."""
+    lengths = F.sequence(F.lit(1), F.least(F.lit(step), F.size("moves")))
+    return games.where(F.size("moves") > 0).withColumn("length", F.explode(lengths)).withColumn("part", F.array_join(F.slice("moves", 1, F.col("length")), " "))
+
+
+def follow_lines(games: DataFrame, path: str, sum_up: Callable[[DataFrame], DataFrame], goes_on: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Follow lines of play from the first move; yields ``(parts, lines)`` for each round.
+
+    ``parts`` has every game that is still followed once per line that it extends,
+    and ``sum_up`` reduces it to one row for each ``line``, ``part`` and ``length``. To
+    those, ``lines`` adds the half-moves so far, ``ply``, and the last of them, ``san``.
+    Only games whose line fits the condition ``goes_on`` at the end of a round enter
+    the next, which is twice as long, with the number of that line and their
+    remaining moves. So long lines are never shuffled whole, and there is no limit
+    on their length. Rounds are written below ``path``.
+    """
+    going = games.withColumns({"line": F.lit(0).cast("long"), "salt": F.pmod(F.hash("page_id", "seq"), F.lit(16))})
+    step, depth, number = FIRST_STEP, 0, 0
+    while True:
+        parts = _parts(going, step)
+        lines = sum_up(parts).withColumns(
+            {"ply": F.col("length") + depth, "san": F.substring_index("part", " ", -1), "next": F.monotonically_increasing_id()}
+        )
+        lines = written(lines, f"{path}/lines/round={number}")
+        yield parts, lines
+        open_lines = lines.where((F.col("length") == step) & F.expr(goes_on))
+        if open_lines.isEmpty():
+            return
+        # Every salt meets a copy of the lines, so the games of one line spread over tasks.
+        copies = open_lines.select("line", "part", "next", F.explode(F.sequence(F.lit(0), F.lit(15))).alias("salt"))
+        longer = going.where(F.size("moves") > step).withColumn("part", F.array_join(F.slice("moves", 1, step), " "))
+        rest = longer.join(copies, ["line", "part", "salt"]).withColumns({"line": F.col("next"), "moves": F.slice("moves", step + 1, F.size("moves"))})
+        going = written(rest.drop("part", "next"), f"{path}/games/round={number}")
+        step, depth, number = 2 * step, depth + step, number + 1
+
+
+def novelties(games: DataFrame, path: str) -> DataFrame:
+    """How long each game follows earlier ones, its first new move, and how many later games took that up.
+
+    ``games`` have ``started_at``, ``page_id``, ``seq`` (their order) and at least one of
+    ``moves``. Every line of play belongs to the first game that had it. A game's
+    novelty ends the shortest line that is its own; one without any repeats another.
+    """
+    order = F.struct("started_at", "page_id", "seq")
+
+    def sum_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("line", "part", "length").agg(F.min(order).alias("first"), F.count("*").alias("games"))
+
+    for _ in follow_lines(games.select("started_at", "page_id", "seq", "moves"), path, sum_up, "games > 1"):
+        pass
+    lines = games.sparkSession.read.parquet(f"{path}/lines")
+    new = lines.groupBy("first.page_id", "first.seq").agg(F.min(F.struct("ply", "san", "games")).alias("new"))
+    return games.select("page_id", "seq", F.size("moves").alias("plies")).join(new, ["page_id", "seq"], "left").select(
+        "page_id",
+        "seq",
+        F.coalesce(F.col("new.ply") - 1, "plies").cast("int").alias("known_plies"),
+        F.col("new.san").alias("novelty"),
+        (F.col("new.games") - 1).alias("followers"),
+    )
+
+
+def name_openings(records: DataFrame, path: str) -> DataFrame:
+    """Opening of every record that lacks one, from the named records that share most of its first moves.
+
+    A record is named if neither ``opening`` nor ``eco`` is NULL, empty or ``?``. Of the
+    records that match longest, the commonest pair of names counts. Lines that only
+    named or only unnamed records follow are not followed further.
+    """
+    spark = records.sparkSession
+    known = lambda c: F.coalesce(~F.col(c).isin("", "?"), F.lit(False))
+    marked = records.select("page_id", "seq", "moves", "opening", "eco", (known("opening") & known("eco")).alias("named"))
+    marked = marked.withColumns({c: F.when(F.col("named"), F.col(c)) for c in ("opening", "eco")})
+
+    def sum_up(parts: DataFrame) -> DataFrame:
+        pairs = parts.groupBy("line", "part", "length", "named", "opening", "eco").agg(F.count("*").alias("n"))
+        return pairs.groupBy("line", "part", "length").agg(
+            F.coalesce(F.sum(F.when(F.col("named"), F.col("n"))), F.lit(0)).alias("named_games"),
+            F.count_if(~F.col("named")).alias("unnamed"),
+            F.min(F.when(F.col("named"), F.struct((-F.col("n")).alias("n"), "opening", "eco"))).alias("name"),
+        )
+
+    for number, (parts, lines) in enumerate(follow_lines(marked, path, sum_up, "named_games > 0 AND unnamed > 0")):
+        helpful = lines.where("named_games > 0 AND unnamed > 0").select("line", "part", "ply", "named_games", "name")
+        found = parts.where("NOT named").select("page_id", "seq", "line", "part").join(helpful, ["line", "part"])
+        longest = found.groupBy("page_id", "seq").agg(F.max_by(F.struct("ply", "named_games", "name"), "ply").alias("match"))
+        longest.write.parquet(f"{path}/matches/round={number}")
+    matches = spark.read.parquet(f"{path}/matches").groupBy("page_id", "seq").agg(F.max_by("match", "match.ply").alias("match"))
+    return marked.where("NOT named").select("page_id", "seq").join(matches, ["page_id", "seq"], "left").select(
+        "page_id",
+        "seq",
+        F.col("match.name.opening").alias("opening"),
+        F.col("match.name.eco").alias("eco"),
+        F.coalesce("match.ply", F.lit(0)).cast("int").alias("matched_plies"),
+        F.coalesce("match.named_games", F.lit(0)).cast("long").alias("matched_games"),
+    )

@@ -55,3 +55,14 @@ def opening_explorer(spark: SparkSession, folder: str) -> DataFrame:
     """White's results for every line of play that at least ten well-formed games followed."""
     games = played(spark, folder).where("reason IS NULL").withColumn("game_count", F.lit(1).cast("long"))
     return M.explore_lines(games, run_dir(spark, "opening_explorer"))
+
+
+def move_novelties(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each game left the earlier ones, and how many later games followed it."""
+    games = G.one_per_game(played(spark, folder)).where((F.size("moves") > 0) & F.col("started_at").isNotNull())
+    return M.novelties(games, run_dir(spark, "move_novelties"))
+
+
+def missing_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the opening of every record that lacks one by its moves."""
+    return M.name_openings(played(spark, folder), run_dir(spark, "missing_openings"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
+from datetime import datetime
 
 from gambit.operators import moves as M
 from gambit.plans import move_jobs
@@ -78,3 +80,46 @@ def test_jobs_over_an_archive(spark, scratch_dir):
     explored = {r.moves: r.game_count for r in move_jobs.opening_explorer(spark, folder).collect()}
     assert explored == {line: len(GAMES) for line in ("e4", "e4 e5", "e4 e5 Nf3", "e4 e5 Nf3 Nc6")}
     assert move_jobs.thinking_time_by_move(spark, folder).count() == 0
+
+
+def made_up_lines(count: int):
+    """Made-up games that share openings of all lengths; some repeat another or stop within it."""
+    rng = random.Random(12)
+    games = [[rng.choice("abc") + str(i) for i in range(90)]]
+    for _ in range(count):
+        old = rng.choice(games)
+        games.append(old[: rng.choice([0, 3, 8, 24, 56, 90, rng.randrange(90)])] + [rng.choice("abc") + "+" for _ in range(rng.choice([0, 0, 1, 40]))])
+    return rng, games
+
+
+def common_length(a, b):
+    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
+def test_novelties_equal_a_plain_version(spark, scratch_dir):
+    rng, games = made_up_lines(250)
+    rows = [(datetime(2017, 1, 1 + rng.randrange(5)), i // 4, i % 4, g) for i, g in enumerate(games) if g]
+    got = M.novelties(spark.createDataFrame(rows, "started_at timestamp, page_id long, seq int, moves array<string>"), scratch_dir).collect()
+    want, ordered = {}, sorted(rows)
+    for i, (_, page, seq, moves) in enumerate(ordered):
+        known = max((common_length(moves, other[3]) for other in ordered[:i]), default=0)
+        new = known < len(moves)
+        followers = sum(other[3][: known + 1] == moves[: known + 1] for other in ordered[i + 1 :])
+        want[page, seq] = (known, moves[known] if new else None, followers if new else None)
+    assert {(r[0], r[1]): tuple(r[2:]) for r in got} == want and len(got) == len(want)
+
+
+def test_openings_of_unnamed_records_equal_a_plain_version(spark, scratch_dir):
+    rng, games = made_up_lines(250)
+    names = [("x", "A00"), ("x", "A01"), ("y", "A00"), (None, "A00"), ("?", "B00"), ("z", "")]
+    rows = [(i // 4, i % 4, g, *rng.choice(names)) for i, g in enumerate(games)] + [(999, 1, ["never"], None, None)]
+    table = spark.createDataFrame(rows, "page_id long, seq int, moves array<string>, opening string, eco string")
+    named, want = [r for r in rows if r[3:] in names[:3]], {}
+    for page, seq, moves, *name in rows:
+        if tuple(name) not in names[:3]:
+            plies = max(common_length(moves, r[2]) for r in named)
+            found = [r[3:] for r in named if plies and r[2][:plies] == moves[:plies]]
+            best = min(((-found.count(n), n) for n in found), default=(0, (None, None)))[1]
+            want[page, seq] = (*best, plies, len(found))
+    got = M.name_openings(table, scratch_dir).collect()
+    assert {(r[0], r[1]): tuple(r[2:]) for r in got} == want and len(got) == len(want)
