@@ -169,11 +169,12 @@ def rating_step(pairs: DataFrame, ratings: DataFrame, prior_mean: float, prior_s
     H = k^2 * sum(n / 2) + 1 / sd^2 over their games as either colour, with
     k = ln 10 / scale; the new rating is r + g / H. Both players of a pair move
     at once, and this H is large enough that they never overshoot. The prior keeps
-    players with only wins or only losses finite.
+    players with only wins or only losses finite. Ratings are joined by sorting, as
+    broadcasts of one step after the other would pile up in the driver.
     """
     k = LN10 / scale
-    rw = ratings.select(F.col("player").alias("white"), F.col("rating").alias("rw"))
-    rb = ratings.select(F.col("player").alias("black"), F.col("rating").alias("rb"))
+    rw = ratings.select(F.col("player").alias("white"), F.col("rating").alias("rw")).hint("merge")
+    rb = ratings.select(F.col("player").alias("black"), F.col("rating").alias("rb")).hint("merge")
     j = pairs.join(rw, on="white").join(rb, on="black")
     p = 1 / (1 + F.exp(-k * (F.col("rw") - F.col("rb"))))
     j = j.withColumn("p", p)
@@ -195,7 +196,7 @@ def rating_step(pairs: DataFrame, ratings: DataFrame, prior_mean: float, prior_s
     ).select("x.*")
     sums = sides.groupBy("player").agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
     inv_var = 1.0 / (prior_sd * prior_sd)
-    upd = ratings.join(sums, on="player", how="left").select(
+    upd = ratings.join(sums.hint("merge"), on="player", how="left").select(
         "player",
         "games",
         "score",

@@ -20,7 +20,7 @@ from gambit import schema
 from gambit.functions import pgn
 from gambit.operators import models as M
 from gambit.plans import archive_jobs as A
-from gambit.plans.workspace import cut_lineage, run_dir
+from gambit.plans.workspace import cut_lineage, run_dir, written
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +89,8 @@ def player_rating_fit(spark: SparkSession, folder: str, tolerance: float = 1.0,
     pair; ratings start at 1500 and ascend the
     paired-comparison likelihood until no rating changes by ``tolerance``, with a normal prior (mean 1500, sd
     ``prior_sd``). Each iteration is two joins and one aggregation over the
-    pair table, checkpointed to keep the plan short. Hot players (bots) are
+    pair table, written as a table: a checkpoint would hand the constraints of
+    its plan on to the next, where they double. Hot players (bots) are
     ordinary keys of a shuffle join that adaptive execution splits when skewed.
     """
     out = run_dir(spark, "player_rating_fit")
@@ -106,11 +107,12 @@ def player_rating_fit(spark: SparkSession, folder: str, tolerance: float = 1.0,
     ratings = sides.groupBy("player").agg(
         F.sum("n").cast("long").alias("games"), F.sum("s").alias("score")
     ).withColumn("rating", F.lit(1500.0))
-    ratings = cut_lineage(ratings)
-    change = tolerance
+    ratings = written(ratings, f"{out}/ratings/step=0")
+    change, step = tolerance, 0
     while change is not None and change >= tolerance:
-        moved = cut_lineage(M.rating_step(pairs, ratings, 1500.0, prior_sd))
-        before = ratings.select("player", F.col("rating").alias("before"))
+        step += 1
+        moved = written(M.rating_step(pairs, ratings, 1500.0, prior_sd), f"{out}/ratings/step={step}")
+        before = ratings.select("player", F.col("rating").alias("before")).hint("merge")
         change = moved.join(before, "player").agg(F.max(F.abs(F.col("rating") - F.col("before")))).first()[0]
         ratings = moved
     return ratings.select("player", "games", "score", "rating")

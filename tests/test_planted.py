@@ -7,6 +7,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from gambit.operators import models as M
 from gambit.plans import model_jobs as MJ
 from gambit.streaming import feed
 from tests import fixtures as X
@@ -59,6 +60,24 @@ def test_player_ratings_recover_planted_strengths(spark, scratch_dir):
     assert 0.7 < gap < 1.2
 
 
+def test_rating_steps_do_not_carry_earlier_plans(spark, scratch_dir, monkeypatch):
+    games = [X.render(f"r{i}", "Rated Blitz game", f"p{i % 3}", "1-0", "1500", "1500", "A00", "Any Opening") for i in range(12)]
+    folder = os.path.join(scratch_dir, "steps")
+    X.write_tables(spark, folder, pgn_pages=X.pages(spark, games))
+    constraints, plans, step = [], [], M.rating_step
+
+    def watched(pairs, ratings, *args):
+        constraints.append(ratings._jdf.queryExecution().optimizedPlan().constraints().size())
+        moved = step(pairs, ratings, *args)
+        plans.append(moved._jdf.queryExecution().executedPlan().toString())
+        return moved
+
+    monkeypatch.setattr(M, "rating_step", watched)
+    assert MJ.player_rating_fit(spark, folder).count() == 4
+    assert len(constraints) > 3 and max(constraints) == constraints[0]
+    assert not any("Broadcast" in p for p in plans)
+
+
 def test_watermark_drops_games_later_than_the_allowance(spark, scratch_dir):
     # Made-up feed: games every hour, then one game that arrives a day after its hour closed.
     def record(ref, hour):
