@@ -68,8 +68,7 @@ def no_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document that is left."""
-    encode = bpe.encoder(spark, bpe.read_definition(spark, word_vocabulary()))
-    return docs.select("doc_id", "lang", "source", encode("text").alias("ids"))
+    return bpe.encode_documents(docs.select("doc_id", "lang", "source", "text"), bpe.read_definition(spark, word_vocabulary()))
 
 
 STAGES = [

@@ -31,6 +31,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 NO_RANK = np.int32(2**31 - 1)
 #: Size in bytes of the texts that are encoded together; bounds the flat arrays.
@@ -233,6 +234,28 @@ def encoder(spark: SparkSession, definition: str) -> Callable[[Column], Column]:
     return encode
 
 
+def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
+    """Every row of ``documents`` with the token ids of its ``text``, ``ids``, in place of the text.
+
+    Unlike the column function, it hands rows on in runs of bounded size, and Spark
+    keeps no texts until their ids come back.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    others = documents.drop("text")
+    columns = others.columns
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = loaded(shared.value)
+        for batch in batches:
+            start = 0
+            for texts in in_runs(batch["text"]):
+                kept = batch.slice(start, len(texts)).select(columns)
+                yield pa.RecordBatch.from_arrays([*kept.columns, model.encode(texts)], names=[*kept.schema.names, "ids"])
+                start += len(texts)
+
+    return documents.mapInArrow(convert, StructType([*others.schema, StructField("ids", ArrayType(IntegerType()))]))
+
+
 def decoder(spark: SparkSession, definition: str) -> Callable[[Column], Column]:
     """Column function from token ids to the decoded text."""
     shared = spark.sparkContext.broadcast(definition)

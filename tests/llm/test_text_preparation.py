@@ -328,3 +328,12 @@ def test_round_trip_of_a_table_equals_the_library(spark, documents):
     assert got == sorted((i, x, library.decode(x, skip_special_tokens=False)) for i, x in ids)
     column = documents.select(bpe.encoder(spark, definition)("text").alias("ids")).select(bpe.decoder(spark, definition)("ids").alias("d"))
     assert sorted(r.d for r in column.collect()) == sorted(d for _, _, d in got)
+
+
+def test_encoded_documents_keep_their_columns_and_wait_for_no_texts(spark, documents):
+    with open(VOCABULARY) as f:
+        definition = f.read()
+    got = bpe.encode_documents(documents.select("text", "doc_id"), definition)
+    assert got.columns == ["doc_id", "ids"] and "ArrowEvalPython" not in got._jdf.queryExecution().executedPlan().toString()
+    column = documents.select("doc_id", bpe.encoder(spark, definition)("text").alias("ids"))
+    assert sorted(map(str, got.collect())) == sorted(map(str, column.collect()))
