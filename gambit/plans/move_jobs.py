@@ -31,6 +31,8 @@ GAME_COLUMNS = [
 
 
 def _write_moves(pages: DataFrame, path: str) -> StructType:
+    # Reading moves costs far more than moving the texts, and a file may be a single row group, which one task would read alone.
+    pages = pages.select("page_id", "archive", "text").hint("rebalance", "page_id")
     rows = M.with_moves(G.game_rows(split_records(pages))).select(*GAME_COLUMNS, "moves", "clocks")
     rows.write.parquet(path)
     return rows.schema

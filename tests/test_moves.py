@@ -82,6 +82,15 @@ def test_jobs_over_an_archive(spark, scratch_dir):
     assert move_jobs.thinking_time_by_move(spark, folder).count() == 0
 
 
+def test_pages_of_one_row_group_are_read_by_several_tasks(spark, scratch_dir):
+    rng = random.Random(3)
+    texts = [f'[Event "made up"]\n\n1. e4 {{ {rng.randbytes(4000).hex()} }} e5 1-0\n' for _ in range(600)]  # made-up comments
+    folder = write_tables(spark, scratch_dir, pgn_pages=pages(spark, texts).coalesce(1))
+    games = move_jobs.played(spark, folder)
+    assert games.count() == len(texts) and games.where("moves = array('e4', 'e5')").count() == len(texts)
+    assert games.select("_metadata.file_path").distinct().count() > 1
+
+
 def made_up_lines(count: int):
     """Made-up games that share openings of all lengths; some repeat another or stop within it."""
     rng = random.Random(12)
