@@ -16,16 +16,28 @@ from gambit.plans.workspace import run_dir, table, written
 
 #: A document of which less than this share of trigrams fits any language is dropped.
 LEAST_LANGUAGE_SCORE = 0.3
+#: Bits for each rejected key, so that one other document in 32 is compared, and bits at least.
+BITS_PER_KEY, LEAST_BITS = 32, 2**20
 
 
 def _only(docs: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
     """The documents whose ``key`` is not among the ``rejected`` ones.
 
-    These are written first: Spark then knows their size, and moves no texts to
-    find them while they are few.
+    Each rejected key marks one of many bits, and a document whose bit is unmarked
+    stays without a further look. Only the texts of the others may be moved to
+    compare whole keys, however many are rejected.
     """
-    rejected = written(rejected.distinct().toDF("rejected"), run_dir(docs.sparkSession, "corpus-rejected"))
-    return docs.join(rejected, key == F.col("rejected"), "left_anti")
+    spark = docs.sparkSession
+    rejected = written(rejected.distinct().toDF("rejected"), run_dir(spark, "corpus-rejected"))
+    bits = max(LEAST_BITS, BITS_PER_KEY * rejected.count())
+    place = lambda of: F.pmod(F.xxhash64(of), F.lit(bits))
+    own, bit = place(key), F.bitmap_bit_position(place(key))
+    places = rejected.select(place("rejected").alias("place")).withColumn("bucket", F.bitmap_bucket_number("place")).repartition("bucket")
+    marks = F.broadcast(places.groupBy("bucket").agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("marks")))
+    byte = F.conv(F.hex(F.substring("marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = (F.bitmap_bucket_number(own) == F.col("bucket")) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    compared = docs.join(marks, marked, "left_semi").join(rejected, key == F.col("rejected"), "left_anti")
+    return docs.join(marks, marked, "left_anti").union(compared)
 
 
 def _content(*columns: str) -> Column:
